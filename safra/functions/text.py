@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from safra import lookups
 
-# Unicode-aware white space at either end; Spark's trim() only removes spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters Unicode (and Python's str.strip) treat as white space:
+# tab, line feed, vertical tab, form feed, carriage return, the four
+# information separators, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space. Spark's default
+# trim() only removes the plain space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # A trailing state suffix: " - MT", "-MT", " (MT)". The letters are not
 # checked against the state of the code.
@@ -20,7 +27,7 @@ _STATE_SUFFIX = r"(?U)\s*[-(]\s*[A-Z]{2}\)?$"
 def trim_unicode(col: Column | str) -> Column:
     """Remove Unicode white space (tabs, no-break spaces...) from both ends."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def strip_state_suffix(col: Column | str) -> Column:
