@@ -245,6 +245,25 @@ SELECT (SELECT a0 FROM yrs) AS ano_inicial, (SELECT a1 FROM yrs) AS ano_final,
        (SELECT MIN(var_pct) FROM kept) AS pior_var_pct
 """
 
+YIELD_CHANGE_BY_CROP_SQL = _V + f"""
+, g AS (SELECT produto, uf, ano, COALESCE(SUM(quantidade_t), 0) AS q,
+               COALESCE(SUM(area_colhida_ha), 0) AS a FROM v GROUP BY produto, uf, ano)
+, yrs AS (SELECT MIN(ano) AS a0, MAX(ano) AS a1 FROM v)
+, last AS (SELECT * FROM g WHERE ano = (SELECT a1 FROM yrs))
+, rel AS (SELECT produto, uf FROM last l
+          WHERE CAST(q AS DOUBLE) / NULLIF(CAST((SELECT SUM(q) FROM last l2
+                                                 WHERE l2.produto = l.produto) AS DOUBLE), 0) >= 0.01)
+, ch AS (
+  SELECT r.produto, r.uf,
+         (SELECT {_div('q', 'a')} FROM g WHERE g.produto = r.produto AND g.uf = r.uf
+            AND g.ano = (SELECT a0 FROM yrs)) AS rend_inicial,
+         (SELECT {_div('q', 'a')} FROM g WHERE g.produto = r.produto AND g.uf = r.uf
+            AND g.ano = (SELECT a1 FROM yrs)) AS rend_final
+  FROM rel r)
+SELECT produto, uf, rend_inicial, rend_final, (rend_final / rend_inicial - 1) * 100 AS var_pct
+FROM ch WHERE rend_inicial IS NOT NULL AND rend_final IS NOT NULL AND rend_inicial > 0
+"""
+
 LOSS_BY_STATE_PRODUCT_SQL = f"""
 WITH g AS (
   SELECT m.uf, p.produto, SUM(f.area_plantada_ha) AS plantada_ha, SUM(f.area_colhida_ha) AS colhida_ha

@@ -13,6 +13,7 @@ CASES = [
     ("relevant_states", P.RELEVANT_STATES_SQL),
     ("yield_change", P.YIELD_CHANGE_SQL),
     ("yield_extremes", P.YIELD_EXTREMES_SQL),
+    ("yield_change_by_crop", P.YIELD_CHANGE_BY_CROP_SQL),
     ("loss_by_state_product", P.LOSS_BY_STATE_PRODUCT_SQL),
     ("loss_by_state_product_year", P.LOSS_BY_STATE_PRODUCT_YEAR_SQL),
     ("worst_loss", P.WORST_LOSS_SQL),
