@@ -531,7 +531,9 @@ def area_yield_decomposition(star: Star) -> DataFrame:
         F.max(F.when(first, F.col("q"))).alias("q0"), F.max(F.when(first, F.col("a"))).alias("a0"),
         F.max(F.when(last, F.col("q"))).alias("q1"), F.max(F.when(last, F.col("a"))).alias("a1"))
     p = p.where((F.col("q0") > 0) & (F.col("a0") > 0) & (F.col("q1") > 0) & (F.col("a1") > 0))
-    d = lambda c: F.col(c).cast("double")
+    def d(c: str) -> Column:
+        return F.col(c).cast("double")
+
     growth = F.log(d("q1") / d("q0"))
     area = F.log(d("a1") / d("a0"))
     yld = F.log((d("q1") / d("a1")) / (d("q0") / d("a0")))

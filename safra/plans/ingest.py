@@ -94,12 +94,19 @@ def ingest(files: DataFrame, target: str) -> Ingested:
     """
     # One small row per file; checkpointed so the bodies are parsed once here.
     checked = pin(extracts.check_files(files))
-    quarantine = checked.where(F.col("status") != extracts.OK)
-    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine.parquet")
+    checked.where(F.col("status") != extracts.OK).write.mode("overwrite") \
+        .parquet(f"{target}/quarantine.parquet")
+    return model_records(extracts.resolve_records(files), checked, target)
+
+
+def model_records(records: DataFrame, checked: DataFrame, target: str) -> Ingested:
+    """Clean, pivot and key resolved records; write star, profile and audit under `target`.
+
+    `checked` holds the file check of every file the records came from.
+    """
     if checked.where(F.col("status") == extracts.OK).isEmpty():
         _fail("no usable extract file")
-
-    clean = pin(cleaning.clean_records(extracts.resolve_records(files)))
+    clean = pin(cleaning.clean_records(records))
     if clean.isEmpty():
         _fail("no record left after cleaning")
     wide = pin(modeling.wide_measures(clean))
@@ -113,14 +120,13 @@ def ingest(files: DataFrame, target: str) -> Ingested:
         _fail(f"{missing} fact rows have no surrogate key; nothing was written")
 
     write_star(Star(fact, dim_m, dim_p, dim_t), target)
-    profile = quality.null_profile(wide)
-    profile.write.mode("overwrite").parquet(f"{target}/null_profile.parquet")
-    audit = _audit(checked, clean, wide, fact)
-    audit.write.mode("overwrite").parquet(f"{target}/ingest_audit.parquet")
-
-    spark = files.sparkSession
-    star = read_star(spark, target)
-    return Ingested(target, star, spark.read.parquet(f"{target}/quarantine.parquet"),
+    quality.null_profile(wide).write.mode("overwrite").parquet(f"{target}/null_profile.parquet")
+    _audit(checked, clean, wide, fact).write.mode("overwrite") \
+        .parquet(f"{target}/ingest_audit.parquet")
+
+    spark = records.sparkSession
+    return Ingested(target, read_star(spark, target),
+                    spark.read.parquet(f"{target}/quarantine.parquet"),
                     spark.read.parquet(f"{target}/null_profile.parquet"),
                     spark.read.parquet(f"{target}/ingest_audit.parquet"))
 
