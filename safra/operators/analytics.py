@@ -172,10 +172,16 @@ def _relevance(state_year: DataFrame, participacao_minima: float) -> DataFrame:
         .withColumn("relevante", F.col("participacao") >= F.lit(participacao_minima))
 
 
-def relevant_states(star: Star, participacao_minima: float = lookups.MIN_SHARE) -> DataFrame:
-    """States with at least `participacao_minima` of last-year national tonnes."""
+def relevant_states(star: Star, participacao_minima: float = lookups.MIN_SHARE,
+                    strict: bool = True) -> DataFrame:
+    """States with at least `participacao_minima` of last-year national tonnes.
+
+    With `strict`, executing the result fails when fewer than two states qualify.
+    """
     rel = _relevance(_state_year(star), participacao_minima).where("relevante")
     out = rel.select("uf", F.col("producao_t").cast(D28), "participacao")
+    if not strict:
+        return out
     return require_rows(out, "fewer than two states reach the minimum share", at_least=2)
 
 
@@ -189,22 +195,25 @@ def _yield_change_rows(star: Star, participacao_minima: float) -> DataFrame:
     return per_state.join(rel, "uf", "left_semi")
 
 
-def yield_change(star: Star, participacao_minima: float = lookups.MIN_SHARE) -> DataFrame:
+def yield_change(star: Star, participacao_minima: float = lookups.MIN_SHARE,
+                 strict: bool = True) -> DataFrame:
     """Weighted yield in the first and last year for each relevant state."""
     rows = _yield_change_rows(star, participacao_minima)
     kept = rows.where(F.col("rend_inicial").isNotNull() & F.col("rend_final").isNotNull()
                       & (F.col("rend_inicial") > 0))
     out = kept.select("uf", "rend_inicial", "rend_final",
                       ((F.col("rend_final") / F.col("rend_inicial") - 1) * 100).alias("var_pct"))
-    return out.join(relevant_states(star, participacao_minima).select("uf"), "uf", "left_semi")
+    return out.join(relevant_states(star, participacao_minima, strict).select("uf"), "uf",
+                    "left_semi")
 
 
-def yield_extremes(star: Star, participacao_minima: float = lookups.MIN_SHARE) -> DataFrame:
+def yield_extremes(star: Star, participacao_minima: float = lookups.MIN_SHARE,
+                   strict: bool = True) -> DataFrame:
     """Best and worst state by yield change, with the relevant state count."""
     sy = _state_year(star)
     rel = _relevance(sy, participacao_minima).where("relevante")
     years = sy.agg(F.min("ano").alias("ano_inicial"), F.max("ano").alias("ano_final"))
-    change = yield_change(star, participacao_minima)
+    change = yield_change(star, participacao_minima, strict)
     n = rel.agg(F.count(F.lit(1)).alias("n_ufs"))
     best = F.struct((-F.col("var_pct")).alias("k"), F.col("uf").alias("u"))
     ext = change.agg(
@@ -226,21 +235,26 @@ def _state_crop_year(star: Star) -> DataFrame:
         zero_sum("area_colhida_ha").alias("colhida_ha"))
 
 
-def loss_by_state_product_year(star: Star, area_minima: float = lookups.MIN_AREA_HA) -> DataFrame:
+def loss_by_state_product_year(star: Star, area_minima: float = lookups.MIN_AREA_HA,
+                               strict: bool = True) -> DataFrame:
     """Lost share of planted area per (uf, produto, ano) above `area_minima` ha.
 
-    Zero-sum semantics: a group with no harvested figure shows 100.
+    Zero-sum semantics: a group with no harvested figure shows 100. With
+    `strict`, executing the result fails when no group qualifies.
     """
     g = _state_crop_year(star).where(F.col("plantada_ha") >= F.lit(area_minima))
     out = g.select("uf", "produto", "ano", F.col("plantada_ha").cast(D28),
                    F.col("colhida_ha").cast(D28),
                    _loss_pct("plantada_ha", "colhida_ha").alias("perda_pct"))
+    if not strict:
+        return out
     return require_rows(out, "no state, crop and year reaches the minimum planted area")
 
 
-def worst_loss(star: Star, area_minima: float = lookups.MIN_AREA_HA) -> DataFrame:
+def worst_loss(star: Star, area_minima: float = lookups.MIN_AREA_HA,
+               strict: bool = True) -> DataFrame:
     """The group of loss_by_state_product_year with the highest loss."""
-    g = loss_by_state_product_year(star, area_minima)
+    g = loss_by_state_product_year(star, area_minima, strict)
     w = Window.orderBy(F.col("perda_pct").desc_nulls_last(), "uf", "produto", "ano")
     return g.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 

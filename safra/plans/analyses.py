@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from safra.operators import analytics as A
+from safra.operators import findings
 from safra.sources.star import read_star
 
 # ----------------------------------------------------------------- entries
@@ -156,6 +157,10 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.table_row_counts(read_star(spark, folder))
 
 
+def analysis_findings(spark: SparkSession, folder: str) -> DataFrame:
+    return findings.analysis_findings(read_star(spark, folder))
+
+
 # --------------------------------------------------------- reference SQL
 # The view V: fact inner-joined to its three dimensions on surrogate keys.
 
