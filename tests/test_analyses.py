@@ -3,7 +3,7 @@
 import pytest
 
 from safra.plans import analyses as P
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
     ("star_join", P.STAR_JOIN_SQL),
@@ -49,3 +49,16 @@ def test_matches_reference_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
     df = getattr(P, name)(spark, path)
     assert_same_rows(df, sql, path)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approx_counts_within_five_percent(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = {(r.produto, r.ano): r.municipios_aprox
+           for r in P.approx_municipality_counts(spark, path).collect()}
+    _, exact = duckdb_rows(P.STAR_JOIN_SQL.replace(
+        "SELECT * FROM v", "SELECT produto, ano, COUNT(DISTINCT cod_municipio) FROM v "
+        "WHERE quantidade_t > 0 GROUP BY produto, ano"), path)
+    assert set(got) == {(p, a) for p, a, _ in exact}
+    for p, a, n in exact:
+        assert abs(got[(p, a)] - n) <= 0.05 * n
