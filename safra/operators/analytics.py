@@ -25,6 +25,7 @@ from safra.operators.guards import require_rows
 from safra.operators.ordered import rank_desc, running_total
 from safra.operators.star import full_view, star_view
 from safra.sources.star import Star
+from safra.workspace import pin
 
 ALL_DIMS = ("municipio", "produto", "tempo")
 D28 = "decimal(28,2)"
@@ -117,15 +118,26 @@ def _with_previous(g: DataFrame, keys: list[str]) -> DataFrame:
 
 def orphan_counts(star: Star) -> DataFrame:
     """Fact rows with no matching row in each dimension (always three rows)."""
-    f = star.fato_producao
-    parts = []
+    marked = mark_orphans(star)
+    counts = marked.agg(*[F.count_if(F.col(f"_orphan_{n}")).alias(n)
+                          for n in ("municipio", "produto", "tempo")])
+    return counts.unpivot([], ["municipio", "produto", "tempo"], "dimensao", "orfas")
+
+
+def mark_orphans(star: Star) -> DataFrame:
+    """Fact keys with `_orphan_<dim>` flags, from one pass over the fact.
+
+    Each dimension contributes its distinct keys, so a repeated dimension key
+    does not repeat fact rows.
+    """
+    f = star.fato_producao.select("sk_municipio", "sk_produto", "sk_tempo")
     for name, dim, key in (("municipio", star.dim_municipio, "sk_municipio"),
                            ("produto", star.dim_produto, "sk_produto"),
                            ("tempo", star.dim_tempo, "sk_tempo")):
-        orphans = f.select(key).join(dim.select(key), key, "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orfas"))
-                     .select(F.lit(name).alias("dimensao"), "orfas"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        keys = dim.select(key).distinct().withColumn(f"_has_{name}", F.lit(True))
+        f = f.join(keys, key, "left").withColumn(
+            f"_orphan_{name}", F.col(f"_has_{name}").isNull()).drop(f"_has_{name}")
+    return f
 
 
 def table_row_counts(star: Star) -> DataFrame:
@@ -159,8 +171,9 @@ def _state_year(star: Star) -> DataFrame:
     g = v.groupBy("uf", "ano").agg(zero_sum("quantidade_t").alias("q"),
                                    zero_sum("area_colhida_ha").alias("a"))
     everything = Window.partitionBy()
-    return g.withColumn("ano_inicial", F.min("ano").over(everything)) \
-        .withColumn("ano_final", F.max("ano").over(everything))
+    # Checkpointed: every branch of an analysis reads this small table, not the fact.
+    return pin(g.withColumn("ano_inicial", F.min("ano").over(everything))
+               .withColumn("ano_final", F.max("ano").over(everything)))
 
 
 def _relevance(state_year: DataFrame, participacao_minima: float) -> DataFrame:
@@ -178,15 +191,18 @@ def relevant_states(star: Star, participacao_minima: float = lookups.MIN_SHARE,
 
     With `strict`, executing the result fails when fewer than two states qualify.
     """
-    rel = _relevance(_state_year(star), participacao_minima).where("relevante")
+    return _relevant_states(_state_year(star), participacao_minima, strict)
+
+
+def _relevant_states(sy: DataFrame, participacao_minima: float, strict: bool) -> DataFrame:
+    rel = _relevance(sy, participacao_minima).where("relevante")
     out = rel.select("uf", F.col("producao_t").cast(D28), "participacao")
     if not strict:
         return out
     return require_rows(out, "fewer than two states reach the minimum share", at_least=2)
 
 
-def _yield_change_rows(star: Star, participacao_minima: float) -> DataFrame:
-    sy = _state_year(star)
+def _yield_change_rows(sy: DataFrame, participacao_minima: float) -> DataFrame:
     rel = _relevance(sy, participacao_minima).where("relevante").select("uf")
     per_state = sy.groupBy("uf").agg(
         F.first("ano_inicial").alias("ano_inicial"), F.first("ano_final").alias("ano_final"),
@@ -198,12 +214,16 @@ def _yield_change_rows(star: Star, participacao_minima: float) -> DataFrame:
 def yield_change(star: Star, participacao_minima: float = lookups.MIN_SHARE,
                  strict: bool = True) -> DataFrame:
     """Weighted yield in the first and last year for each relevant state."""
-    rows = _yield_change_rows(star, participacao_minima)
+    return _yield_change(_state_year(star), participacao_minima, strict)
+
+
+def _yield_change(sy: DataFrame, participacao_minima: float, strict: bool) -> DataFrame:
+    rows = _yield_change_rows(sy, participacao_minima)
     kept = rows.where(F.col("rend_inicial").isNotNull() & F.col("rend_final").isNotNull()
                       & (F.col("rend_inicial") > 0))
     out = kept.select("uf", "rend_inicial", "rend_final",
                       ((F.col("rend_final") / F.col("rend_inicial") - 1) * 100).alias("var_pct"))
-    return out.join(relevant_states(star, participacao_minima, strict).select("uf"), "uf",
+    return out.join(_relevant_states(sy, participacao_minima, strict).select("uf"), "uf",
                     "left_semi")
 
 
@@ -213,7 +233,7 @@ def yield_extremes(star: Star, participacao_minima: float = lookups.MIN_SHARE,
     sy = _state_year(star)
     rel = _relevance(sy, participacao_minima).where("relevante")
     years = sy.agg(F.min("ano").alias("ano_inicial"), F.max("ano").alias("ano_final"))
-    change = yield_change(star, participacao_minima, strict)
+    change = _yield_change(sy, participacao_minima, strict)
     n = rel.agg(F.count(F.lit(1)).alias("n_ufs"))
     best = F.struct((-F.col("var_pct")).alias("k"), F.col("uf").alias("u"))
     ext = change.agg(
@@ -242,7 +262,7 @@ def loss_by_state_product_year(star: Star, area_minima: float = lookups.MIN_AREA
     Zero-sum semantics: a group with no harvested figure shows 100. With
     `strict`, executing the result fails when no group qualifies.
     """
-    g = _state_crop_year(star).where(F.col("plantada_ha") >= F.lit(area_minima))
+    g = pin(_state_crop_year(star).where(F.col("plantada_ha") >= F.lit(area_minima)))
     out = g.select("uf", "produto", "ano", F.col("plantada_ha").cast(D28),
                    F.col("colhida_ha").cast(D28),
                    _loss_pct("plantada_ha", "colhida_ha").alias("perda_pct"))
@@ -311,27 +331,31 @@ def _name_totals(star: Star, group: list[str], latest_only: bool) -> DataFrame:
         latest = v.agg(F.max("ano").alias("ano"))
         # One-row table: a broadcast of proven size.
         v = v.join(F.broadcast(latest), "ano", "left_semi")
-    return v.groupBy(*group, "municipio").agg(zero_sum("quantidade_t").alias("t"))
+    # Checkpointed: the running total, the totals and the top-n all read it.
+    return pin(v.groupBy(*group, "municipio").agg(zero_sum("quantidade_t").alias("t")))
 
 
-def _concentration(names: DataFrame, group: list[str], n: int) -> DataFrame:
-    """n_para_metade, universo, total and top-n tonnes per group of names."""
+def _concentration(names: DataFrame, group: list[str], n: int | None) -> DataFrame:
+    """n_para_metade, universo, total and (when `n` is given) top-n tonnes per group."""
     order = [F.col("t").desc(), F.col("municipio").asc()]
     run = running_total(names, group, order, F.col("t"), "acumulado")
     totals = names.groupBy(*group).agg(F.sum("t").alias("total"),
                                        F.count(F.lit(1)).alias("universo"))
-    rk = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    top = names.withColumn("_r", rk).where(F.col("_r") <= n) \
-        .groupBy(*group).agg(F.sum("t").alias("top"))
     joined = run.join(totals, group)
     half = joined.groupBy(*group).agg(
         (F.count_if(F.col("acumulado") * 2 <= F.col("total")) + 1).alias("n_para_metade"))
-    return half.join(totals, group).join(top, group)
+    out = half.join(totals, group)
+    if n is None:
+        return out
+    rk = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    top = names.withColumn("_r", rk).where(F.col("_r") <= n) \
+        .groupBy(*group).agg(F.sum("t").alias("top"))
+    return out.join(top, group)
 
 
 def half_volume_count(star: Star) -> DataFrame:
     """Names, largest first, needed to exceed half of last-year national tonnes."""
-    c = _concentration(_name_totals(star, ["ano"], True), ["ano"], 1)
+    c = _concentration(_name_totals(star, ["ano"], True), ["ano"], None)
     return c.select(F.col("ano").cast("int"), F.col("n_para_metade").cast("long"),
                     F.col("universo").cast("long"))
 
@@ -479,8 +503,8 @@ def yield_change_by_crop(star: Star, participacao_minima: float = lookups.MIN_SH
     g = v.groupBy("produto", "uf", "ano").agg(zero_sum("quantidade_t").alias("q"),
                                               zero_sum("area_colhida_ha").alias("a"))
     everything = Window.partitionBy()
-    g = g.withColumn("ano_inicial", F.min("ano").over(everything)) \
-        .withColumn("ano_final", F.max("ano").over(everything))
+    g = pin(g.withColumn("ano_inicial", F.min("ano").over(everything))
+            .withColumn("ano_final", F.max("ano").over(everything)))
     last = g.where(F.col("ano") == F.col("ano_final"))
     crop_total = F.sum("q").over(Window.partitionBy("produto"))
     rel = last.withColumn("_share", ratio(F.col("q"), crop_total)) \

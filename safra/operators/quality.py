@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safra import schemas
+from safra.operators.analytics import mark_orphans
 from safra.operators.modeling import WIDE_COLUMNS
 from safra.sources.star import Star
+from safra.workspace import pin
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -58,8 +60,9 @@ def renamed_municipalities(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("n_sk")).where(F.size("nomes") >= 2)
     sks = dim.select("sk_municipio", "cod_municipio").join(codes.select("cod_municipio"),
                                                           "cod_municipio", "left_semi")
-    rows = star.fato_producao.select("sk_municipio", "sk_produto", "sk_tempo") \
-        .join(sks, "sk_municipio", "inner")
+    # Only the fact rows of renamed codes: few, checkpointed for the two counts.
+    rows = pin(star.fato_producao.select("sk_municipio", "sk_produto", "sk_tempo")
+               .join(sks, "sk_municipio", "inner"))
     linhas = rows.groupBy("cod_municipio").agg(F.count(F.lit(1)).alias("linhas_fato"))
     dup = rows.groupBy("cod_municipio", "sk_produto", "sk_tempo") \
         .agg(F.countDistinct("sk_municipio").alias("_k")).where(F.col("_k") > 1) \
@@ -85,9 +88,8 @@ def constraint_violations(star: Star) -> DataFrame:
     'pk': rows whose key occurs in more than one row; 'fk_*': fact rows whose
     key has no dimension row; 'not_null:<col>': NULLs; 'width:<col>': longer texts.
     """
-    tables = star.tables()
     parts = []
-    for name, df in tables.items():
+    for name, df in star.tables().items():
         key = list(schemas.PRIMARY_KEYS[name])
         pk = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1) \
             .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violacoes")) \
@@ -97,13 +99,13 @@ def constraint_violations(star: Star) -> DataFrame:
                  for c in schemas.NOT_NULL[name]}
         rules.update({f"width:{c}": F.count_if(F.length(c) > n)
                       for c, n in schemas.WIDTHS[name].items()})
-        counts = df.agg(*[e.cast("long").alias(r) for r, e in rules.items()])
+        source = df
+        if name == "fato_producao":
+            # The key columns of the fact are read once for NOT NULL and foreign keys.
+            source = mark_orphans(star)
+            rules.update({rule: F.count_if(F.col(f"_orphan_{dim[4:]}"))
+                          for rule, _, dim in schemas.FOREIGN_KEYS})
+        counts = source.agg(*[e.cast("long").alias(r) for r, e in rules.items()])
         parts.append(counts.unpivot([], list(rules), "regra", "violacoes")
                      .select(F.lit(name).alias("tabela"), "regra", "violacoes"))
-    fact = star.fato_producao
-    for rule, key, dim in schemas.FOREIGN_KEYS:
-        orphans = fact.select(key).join(tables[dim].select(key), key, "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("violacoes"))
-                     .select(F.lit("fato_producao").alias("tabela"), F.lit(rule).alias("regra"),
-                             "violacoes"))
     return _union(parts)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,17 +18,16 @@ EXPORTED = ("dim_municipio", "dim_produto", "dim_tempo", "fato_producao", "relat
 def export_star(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Write each table as headed CSV under `target`/<name>; count the data rows written.
 
-    The counts come from reading the files back, so they prove what is on disk.
+    The rows are counted by an observation on the write itself, so no file
+    is read back.
     """
     spark = next(iter(tables.values())).sparkSession
     counts = []
     for name, df in tables.items():
-        path = f"{target}/{name}"
-        csv.write_csv(df, path)
-        back = csv.read_csv_text(spark, path, df.columns)
-        counts.append(back.agg(F.count(F.lit(1)).alias("linhas"))
-                      .select(F.lit(name).alias("tabela"), "linhas"))
-    return reduce(lambda a, b: a.unionByName(b), counts)
+        seen = Observation(f"export_{name}")
+        csv.write_csv(df.observe(seen, F.count(F.lit(1)).alias("linhas")), f"{target}/{name}")
+        counts.append((name, int(seen.get["linhas"])))
+    return spark.createDataFrame(counts, "tabela string, linhas bigint")
 
 
 def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,11 +92,12 @@ def ingest(files: DataFrame, target: str) -> Ingested:
     Written: quarantine (unusable files and their status), the four star
     tables (replacing earlier contents), null_profile and ingest_audit.
     """
-    # One small row per file; checkpointed so the bodies are parsed once here.
-    checked = pin(extracts.check_files(files))
+    # Each body is parsed once; file checks and records both come from the checkpoint.
+    rows = pin(extracts.extract_rows(files))
+    checked = extracts.file_checks(rows)
     checked.where(F.col("status") != extracts.OK).write.mode("overwrite") \
         .parquet(f"{target}/quarantine.parquet")
-    return model_records(extracts.resolve_records(files), checked, target)
+    return model_records(extracts.records_of(rows), checked, target)
 
 
 def model_records(records: DataFrame, checked: DataFrame, target: str) -> Ingested:

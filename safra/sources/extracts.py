@@ -84,11 +84,19 @@ def role_keys(header: Column) -> dict[str, Column]:
     }
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Per file: file_id, file_name, status and records (elements after the header).
+RECORD_COLUMNS = ("source_file", "pos", "cod_local", "local", "variavel", "ano", "produto", "V")
+CHECK_COLUMNS = ("file_id", "file_name", "status", "records")
+
+
+def extract_rows(files: DataFrame) -> DataFrame:
+    """Each body parsed once into file-level and record-level rows.
 
+    Every file gets one row with pos NULL (unusable files) or 0 (usable
+    files, the header) carrying file_id, file_name, status and records; every
+    record of a usable file gets a row with pos >= 1 and its role values.
     status is 'not_json' (not an array of objects with string values),
-    'empty' ([]), 'header_only', 'unresolved' (a role has no header key) or 'ok'.
+    'empty' ([]), 'header_only', 'unresolved' (a role has no header key) or
+    'ok'; records counts the elements after the header, NULL for 'not_json'.
     """
     p = parse_bodies(spread(files))
     header = F.get(F.col("parsed"), 0)
@@ -103,31 +111,14 @@ def check_files(files: DataFrame) -> DataFrame:
               .when(unresolved, F.lit(UNRESOLVED))
               .otherwise(F.lit(OK)))
     records = F.when(F.col("parsed").isNotNull(), F.greatest(n - 1, F.lit(0))).cast("long")
-    return p.select(F.col("file_id").cast("long"), "file_name", status.alias("status"),
-                    records.alias("records"))
-
-
-def resolve_records(files: DataFrame) -> DataFrame:
-    """One row per record of every usable file, in the long layout.
-
-    Columns: source_file, pos (element index, from 1), cod_local, local,
-    variavel, ano, produto, V; values exactly as in the record, NULL where the
-    record lacks the key. Files that are not 'ok' contribute nothing.
-    """
-    p = parse_bodies(spread(files))
-    header = F.get(F.col("parsed"), 0)
-    keys = role_keys(header)
-    n = F.size("parsed")
-    usable = F.col("parsed").isNotNull() & (n > 1)
-    for k in keys.values():
-        usable = usable & k.isNotNull()
     # Records become structs inside the array, before the explode: filters
     # of later steps then refer to generated columns, and Spark cannot infer
     # conditions on the header keys and push them (with one JSON parse per
     # reference) into the scan. The outer explode likewise keeps Spark from
-    # inferring a size filter on the array; pos > 0 drops the NULL rows.
+    # inferring a size filter on the array; unusable files keep one row.
     with_keys = p.select(
-        F.col("file_name").alias("source_file"), F.when(usable, F.col("parsed")).alias("parsed"),
+        F.col("file_id").cast("long"), "file_name", status.alias("status"),
+        records.alias("records"), F.col("parsed"),
         *[k.alias(f"_key_{role}") for role, k in keys.items()])
 
     def record(rec: Column, i: Column) -> Column:
@@ -135,6 +126,31 @@ def resolve_records(files: DataFrame) -> DataFrame:
         return F.struct(i.cast("long").alias("pos"), *fields,
                         F.try_element_at(rec, F.lit("V")).alias("V"))
 
-    exploded = with_keys.select("source_file", F.explode_outer(
-        F.transform("parsed", record)).alias("r"))
-    return exploded.where(F.col("r.pos") > 0).select("source_file", "r.*")
+    usable = F.when(F.col("status") == OK, F.transform("parsed", record))
+    exploded = with_keys.select(*CHECK_COLUMNS, F.explode_outer(usable).alias("r"))
+    return exploded.select(*CHECK_COLUMNS, F.col("file_name").alias("source_file"), "r.*")
+
+
+def file_checks(rows: DataFrame) -> DataFrame:
+    """The file-level rows of extract_rows."""
+    return rows.where(F.col("pos").isNull() | (F.col("pos") == 0)).select(*CHECK_COLUMNS)
+
+
+def records_of(rows: DataFrame) -> DataFrame:
+    """The record-level rows of extract_rows, in the long layout."""
+    return rows.where(F.col("pos") > 0).select(*RECORD_COLUMNS)
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """Per file: file_id, file_name, status and records (elements after the header)."""
+    return file_checks(extract_rows(files))
+
+
+def resolve_records(files: DataFrame) -> DataFrame:
+    """One row per record of every usable file, in the long layout.
+
+    Columns: source_file, pos (element index, from 1), cod_local, local,
+    variavel, ano, produto, V; values exactly as in the record, NULL where the
+    record lacks the key. Files that are not 'ok' contribute nothing.
+    """
+    return records_of(extract_rows(files))

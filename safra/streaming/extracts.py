@@ -46,10 +46,9 @@ def process_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """Check and store one micro-batch of extract files, then rebuild the star."""
     spark = batch.sparkSession
     p = _paths(state)
-    checked = pin(extracts.check_files(batch))
-    checked.write.mode("overwrite").parquet(f"{p['checks']}/batch={batch_id}")
-    extracts.resolve_records(batch).write.mode("overwrite") \
-        .parquet(f"{p['records']}/batch={batch_id}")
+    rows = pin(extracts.extract_rows(batch))
+    extracts.file_checks(rows).write.mode("overwrite").parquet(f"{p['checks']}/batch={batch_id}")
+    extracts.records_of(rows).write.mode("overwrite").parquet(f"{p['records']}/batch={batch_id}")
 
     all_checks = spark.read.parquet(p["checks"]).drop("batch")
     if all_checks.where(F.col("status") == extracts.OK).isEmpty():
