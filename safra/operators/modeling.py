@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from safra import lookups, schemas
 from safra.functions import region_of_state
+from safra.operators.cleaning import by_place
 from safra.operators.guards import require_rows
 from safra.operators.ordered import dense_index
 
@@ -32,14 +33,16 @@ def place_names(clean: DataFrame) -> DataFrame:
     return first.where(F.col("municipio").isNotNull()).select("cod_local", "municipio")
 
 
-def wide_measures(clean: DataFrame, measures: tuple[str, ...] = lookups.MEASURES) -> DataFrame:
+def wide_measures(clean: DataFrame, measures: tuple[str, ...] = lookups.MEASURES,
+                  guard: bool = True) -> DataFrame:
     """One row per (cod_local, ano, produto) with at least one known measure.
 
     Rows of unknown states drop; each code takes the name of place_names.
     flag_area_inconsistente = harvested > planted, NULL when either is NULL.
-    Executing the result fails when it is empty.
+    With `guard`, executing the result fails when it is empty.
     """
-    known = clean.where(F.col("uf").isNotNull())
+    # The pivot and the naming rule both read this one exchange by place.
+    known = by_place(clean.where(F.col("uf").isNotNull()))
     pivot = known.groupBy("cod_local", "uf", "ano", "produto").agg(
         *[F.max(F.when(F.col("campo") == m, F.col("valor"))).cast(schemas.DEC).alias(m)
           for m in measures])
@@ -51,6 +54,8 @@ def wide_measures(clean: DataFrame, measures: tuple[str, ...] = lookups.MEASURES
     flag = F.col("area_colhida_ha") > F.col("area_plantada_ha")
     out = wide.select("cod_local", "municipio", "uf", "ano", "produto", *measures,
                       flag.alias("flag_area_inconsistente"))
+    if not guard:
+        return out
     return require_rows(out, "the pivot produced no rows: no place with a known state and value")
 
 

@@ -110,7 +110,9 @@ def model_records(records: DataFrame, checked: DataFrame, target: str) -> Ingest
     clean = pin(cleaning.clean_records(records))
     if clean.isEmpty():
         _fail("no record left after cleaning")
-    wide = pin(modeling.wide_measures(clean))
+    wide = pin(modeling.wide_measures(clean, guard=False))
+    if wide.isEmpty():
+        _fail("the pivot produced no rows: no place with a known state and value")
     dim_m = modeling.dim_municipality(wide)
     dim_p = pin(modeling.dim_product(wide))
     dim_t = modeling.dim_time(wide)
