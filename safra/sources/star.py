@@ -38,6 +38,19 @@ def read_star(spark: SparkSession, folder: str) -> Star:
     return Star(t["fato_producao"], t["dim_municipio"], t["dim_produto"], t["dim_tempo"])
 
 
+def define_star_tables(spark: SparkSession, folder: str) -> Star:
+    """Create the four star tables under `folder`, empty and with their declared types.
+
+    Replaces any earlier tables of those names, as the warehouse DDL drops and
+    recreates them; the keys and widths are checked by the load, since Parquet
+    enforces no constraints.
+    """
+    empty = {name: spark.createDataFrame([], schema) for name, schema in schemas.STAR.items()}
+    write_star(Star(empty["fato_producao"], empty["dim_municipio"], empty["dim_produto"],
+                    empty["dim_tempo"]), folder)
+    return read_star(spark, folder)
+
+
 def write_star(star: Star, folder: str) -> dict[str, str]:
     """Replace the star tables under `folder`, dimensions before the fact.
 
