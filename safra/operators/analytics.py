@@ -616,3 +616,24 @@ def yield_trend_by_state(star: Star, min_years: int = 3) -> DataFrame:
                     slope.alias("tendencia_t_ha_ano"),
                     (F.col("my") + slope * (F.lit(2000.0) - F.col("mx"))).alias("rendimento_2000"),
                     r2.alias("r2"))
+
+
+def total_loss_events(star: Star) -> DataFrame:
+    """Per (uf, produto, ano): municipalities that planted but harvested exactly 0 ha.
+
+    A harvested area of 0 is a total crop failure; an unknown (NULL) harvest
+    is not counted, since unknown is not zero. perdida_pct is the failed
+    municipalities' share of the group's planted area; groups without a
+    failure are left out.
+    """
+    v = _view(star, "uf", "produto", "ano", "cod_municipio", "area_plantada_ha",
+              "area_colhida_ha", "quantidade_t")
+    failed = (F.col("area_plantada_ha") > 0) & (F.col("area_colhida_ha") == 0)
+    g = v.groupBy("uf", "produto", "ano").agg(
+        F.countDistinct(F.when(failed, F.col("cod_municipio"))).alias("municipios"),
+        F.sum(F.when(failed, F.col("area_plantada_ha"))).alias("plantada_perdida_ha"),
+        zero_sum("area_plantada_ha").alias("_plantada"))
+    g = g.where(F.col("municipios") > 0)
+    return g.select("uf", "produto", "ano", F.col("municipios").cast("long"),
+                    F.col("plantada_perdida_ha").cast(D28),
+                    (ratio("plantada_perdida_ha", "_plantada") * 100).alias("perdida_pct"))

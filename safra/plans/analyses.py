@@ -157,6 +157,10 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return A.table_row_counts(read_star(spark, folder))
 
 
+def total_loss_events(spark: SparkSession, folder: str) -> DataFrame:
+    return A.total_loss_events(read_star(spark, folder))
+
+
 def analysis_findings(spark: SparkSession, folder: str) -> DataFrame:
     return findings.analysis_findings(read_star(spark, folder))
 
@@ -538,3 +542,16 @@ UNION ALL SELECT 'dim_produto', COUNT(*) FROM dim_produto
 UNION ALL SELECT 'dim_tempo', COUNT(*) FROM dim_tempo
 UNION ALL SELECT 'fato_producao', COUNT(*) FROM fato_producao
 """
+
+TOTAL_LOSS_EVENTS_SQL = _V + """
+, g AS (SELECT uf, produto, ano,
+               COUNT(DISTINCT CASE WHEN area_plantada_ha > 0 AND area_colhida_ha = 0
+                                   THEN cod_municipio END) AS municipios,
+               SUM(CASE WHEN area_plantada_ha > 0 AND area_colhida_ha = 0
+                        THEN area_plantada_ha END) AS perdida,
+               COALESCE(SUM(area_plantada_ha), 0) AS plantada
+        FROM v GROUP BY uf, produto, ano)
+SELECT uf, produto, ano, municipios, CAST(perdida AS DECIMAL(28,2)) AS plantada_perdida_ha,
+       CAST(perdida AS DOUBLE) / NULLIF(CAST(plantada AS DOUBLE), 0) * 100 AS perdida_pct
+FROM g WHERE municipios > 0
+"""

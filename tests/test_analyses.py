@@ -40,6 +40,7 @@ CASES = [
     ("yield_trend_by_state", P.YIELD_TREND_BY_STATE_SQL),
     ("orphan_counts", P.ORPHAN_COUNTS_SQL),
     ("table_row_counts", P.TABLE_ROW_COUNTS_SQL),
+    ("total_loss_events", P.TOTAL_LOSS_EVENTS_SQL),
 ]
 
 
