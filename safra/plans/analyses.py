@@ -165,7 +165,7 @@ def analysis_findings(spark: SparkSession, folder: str) -> DataFrame:
     return findings.analysis_findings(read_star(spark, folder))
 
 
-# --------------------------------------------------------- reference SQL
+# --------------------------------------------------------- checking SQL
 # The view V: fact inner-joined to its three dimensions on surrogate keys.
 
 _V = """

@@ -1,4 +1,4 @@
-"""Quality checks of a stored star schema, with their reference SQL."""
+"""Quality checks of a stored star schema, with their checking SQL."""
 
 from __future__ import annotations
 

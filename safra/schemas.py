@@ -1,4 +1,4 @@
-"""Typed contracts of the star schema and of the raw and staging layouts."""
+"""Typed schemas of the star and of the raw and staging layouts."""
 
 from __future__ import annotations
 

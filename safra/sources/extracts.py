@@ -55,7 +55,7 @@ def parse_bodies(files: DataFrame) -> DataFrame:
     """Add `parsed`: the body as an array of string maps, NULL when it is not one.
 
     Callers never filter on `parsed` directly: Spark would push the filter
-    below this projection and parse the body once per reference.
+    below this projection and parse the body once for every use.
     """
     parsed = F.from_json(F.trim(F.col("body")), ARRAY_OF_RECORDS)
     # An element that is not an object makes the body unusable as a whole.
@@ -114,7 +114,7 @@ def extract_rows(files: DataFrame) -> DataFrame:
     # Records become structs inside the array, before the explode: filters
     # of later steps then refer to generated columns, and Spark cannot infer
     # conditions on the header keys and push them (with one JSON parse per
-    # reference) into the scan. The outer explode likewise keeps Spark from
+    # use) into the scan. The outer explode likewise keeps Spark from
     # inferring a size filter on the array; unusable files keep one row.
     with_keys = p.select(
         F.col("file_id").cast("long"), "file_name", status.alias("status"),

@@ -1,4 +1,4 @@
-"""Every star analysis against its reference SQL, on regular and on odd data."""
+"""Every star analysis against its checking SQL, on regular and on odd data."""
 
 import pytest
 
@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, sql):
+def test_matches_checking_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
     df = getattr(P, name)(spark, path)
     assert_same_rows(df, sql, path)

@@ -1,4 +1,4 @@
-"""Quality checks against reference SQL, and the number rendering against Python."""
+"""Quality checks against checking SQL, and the number rendering against Python."""
 
 from decimal import ROUND_HALF_EVEN, Decimal
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name, sql):
+def test_matches_checking_sql(spark, request, folder, name, sql):
     path = request.getfixturevalue(folder)
     assert_same_rows(getattr(C, name)(spark, path), sql, path)
 
