@@ -140,3 +140,67 @@ def staging_cast_rejects(spark: SparkSession, folder: str) -> DataFrame:
     staged = _staged(spark, folder)
     parts = [staging.cast_rejects(staged[t], t) for t in schemas.STAR]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# --------------------------------------------------------- checking SQL
+# The same rules as SQL over the staging tables. Conversions are guarded by
+# patterns, so a cast never accepts more than the load does.
+
+_INT = r"\s*[+-]?[0-9]+\s*"
+_DEC = r"\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*"
+
+
+def _sql_cast(c: str, table: str) -> str:
+    v = f"NULLIF({c}, '')"
+    if c in staging.PASS_THROUGH:
+        return c
+    if c in staging.NULLABLE_TEXT:
+        return v
+    if c == "flag_area_inconsistente":
+        return (f"CASE WHEN lower({v}) = 'true' THEN TRUE "
+                f"WHEN lower({v}) = 'false' THEN FALSE END")
+    if c == "data_referencia":
+        return (f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST({v} AS DATE) END")
+    if c in ("ano", "decada"):
+        return f"CASE WHEN regexp_full_match({v}, '{_INT}') THEN TRY_CAST(trim({v}) AS SMALLINT) END"
+    if c.startswith("sk_") or c == "cod_municipio":
+        return f"CASE WHEN regexp_full_match({v}, '{_INT}') THEN TRY_CAST(trim({v}) AS BIGINT) END"
+    return (f"CASE WHEN regexp_full_match({v}, '{_DEC}') "
+            f"THEN TRY_CAST(trim({v}) AS DECIMAL(18,2)) END")
+
+
+def _typed_sql(table: str) -> str:
+    cols = [f.name for f in schemas.STAR[table].fields]
+    return f"SELECT {', '.join(f'{_sql_cast(c, table)} AS {c}' for c in cols)} FROM stg_{table}"
+
+
+STAGING_CAST_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS tabela, '{c}' AS coluna, "
+    f"COUNT(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> '') AS valores, "
+    f"COUNT(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> '' AND ({_sql_cast(c, t)}) IS NULL) "
+    f"AS rejeitados FROM stg_{t}"
+    for t in schemas.STAR for c in staging.typed_columns(t))
+
+
+def _accepted_dim_sql(table: str) -> str:
+    key = schemas.PRIMARY_KEYS[table][0]
+    rules = [f"{c} IS NOT NULL" for c in schemas.NOT_NULL[table]]
+    rules += [f"({c} IS NULL OR length({c}) <= {n})" for c, n in schemas.WIDTHS[table].items()]
+    return (f"ok_{table} AS (SELECT * FROM (SELECT *, COUNT(*) OVER (PARTITION BY {key}) AS n "
+            f"FROM (SELECT * FROM typed_{table} WHERE {' AND '.join(rules)})) WHERE n = 1)")
+
+
+LOAD_STAR_FROM_STAGING_SQL = (
+    "WITH " + ", ".join(f"typed_{t} AS ({_typed_sql(t)})" for t in schemas.STAR) + ", "
+    + ", ".join(_accepted_dim_sql(t) for t in DIMENSIONS) + """
+, complete AS (SELECT * FROM typed_fato_producao
+               WHERE sk_municipio IS NOT NULL AND sk_produto IS NOT NULL AND sk_tempo IS NOT NULL)
+, single AS (SELECT * FROM (SELECT *, COUNT(*) OVER (PARTITION BY sk_municipio, sk_produto, sk_tempo)
+                                 AS n FROM complete) WHERE n = 1)
+SELECT sk_municipio, sk_produto, sk_tempo, area_plantada_ha, area_colhida_ha, quantidade_t,
+       valor_producao_mil_reais, perda_area_ha, flag_area_inconsistente FROM single s
+WHERE sk_municipio IN (SELECT sk_municipio FROM ok_dim_municipio)
+  AND sk_produto IN (SELECT sk_produto FROM ok_dim_produto)
+  AND sk_tempo IN (SELECT sk_tempo FROM ok_dim_tempo)
+""")

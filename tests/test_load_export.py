@@ -14,6 +14,7 @@ from safra.plans import export as X
 from safra.plans import load as L
 from safra.sources import csv
 from safra.workspace import run_folder
+from tests.compare import assert_same_rows
 
 INT = re.compile(r"^\s*[+-]?[0-9]+\s*$")
 DEC = re.compile(r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$")
@@ -150,3 +151,10 @@ def test_csv_quotes_and_nulls(spark):
     lines = sorted(line for r in spark.read.text(folder).collect() for line in [r.value])
     assert '1,"Lagoa ""Seca"", Norte",' in lines
     assert '2,"",True' in lines
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_staging_matches_checking_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same_rows(L.staging_cast_rejects(spark, path), L.STAGING_CAST_REJECTS_SQL, path)
+    assert_same_rows(L.load_star_from_staging(spark, path), L.LOAD_STAR_FROM_STAGING_SQL, path)
