@@ -113,3 +113,15 @@ SELECT COUNT(*) FILTER (WHERE area_colhida_ha > area_plantada_ha) AS linhas_inco
                               (area_colhida_ha > area_plantada_ha)) AS flag_divergente
 FROM fato_producao
 """
+
+
+def _brazilian_sql(c: str) -> str:
+    # Group with '_' first so the separators swap in two passes.
+    text = f"format('{{:,.0f}}', CAST({c} AS DOUBLE))"
+    return (f"coalesce(replace(replace(replace({text}, ',', '_'), '.', ','), '_', '.'), 'n/d') "
+            f"AS {c}")
+
+
+LOCALIZED_MEASURES_SQL = "SELECT sk_municipio, sk_produto, sk_tempo, " + ", ".join(
+    _brazilian_sql(c) for c in ("area_plantada_ha", "area_colhida_ha", "quantidade_t",
+                                "valor_producao_mil_reais")) + " FROM fato_producao"

@@ -58,3 +58,25 @@ def scan_csv_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The fact exported as CSV, read back with inferred types (keys as bigint)."""
     df = csv.read_csv_inferred(spark, _exported_fact(spark, folder))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in INFERRED_FACT])
+
+
+# --------------------------------------------------------- checking SQL
+
+EXPORT_STAR_CSV_SQL = """
+SELECT 'dim_municipio' AS tabela, COUNT(*) AS linhas FROM dim_municipio
+UNION ALL SELECT 'dim_produto', COUNT(*) FROM dim_produto
+UNION ALL SELECT 'dim_tempo', COUNT(*) FROM dim_tempo
+UNION ALL SELECT 'fato_producao', COUNT(*) FROM fato_producao
+UNION ALL SELECT 'relatorio_qualidade', 10
+"""
+
+_TEXT = ", ".join(
+    f"CASE WHEN {c} THEN 'True' WHEN NOT {c} THEN 'False' END AS {c}"
+    if c == "flag_area_inconsistente" else f"CAST({c} AS VARCHAR) AS {c}"
+    for c in csv.FACT_COLUMNS)
+
+SCAN_CSV_STAGING_SQL = f"SELECT {_TEXT} FROM fato_producao"
+
+SCAN_CSV_INFERRED_SQL = "SELECT " + ", ".join(
+    f"CAST({f.name} AS {'BIGINT' if isinstance(f.dataType, T.LongType) else 'BOOLEAN' if isinstance(f.dataType, T.BooleanType) else 'DOUBLE'}) AS {f.name}"
+    for f in INFERRED_FACT) + " FROM fato_producao"

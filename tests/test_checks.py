@@ -49,3 +49,7 @@ def test_localized_number_cases(spark):
     assert one == ["1.234.567,2", "n/d", "-2,5", "0,0"]
     zero = [r[0] for r in df.select(localized_number(F.col("x"), 0)).collect()]
     assert zero == ["1.234.567", "n/d", "-2", "0"]
+
+
+def test_localized_matches_checking_sql(spark, odd):
+    assert_same_rows(C.localized_measures(spark, odd), C.LOCALIZED_MEASURES_SQL, odd)

@@ -158,3 +158,10 @@ def test_staging_matches_checking_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_same_rows(L.staging_cast_rejects(spark, path), L.STAGING_CAST_REJECTS_SQL, path)
     assert_same_rows(L.load_star_from_staging(spark, path), L.LOAD_STAR_FROM_STAGING_SQL, path)
+
+
+@pytest.mark.parametrize("name,sql", [("export_star_csv", X.EXPORT_STAR_CSV_SQL),
+                                      ("scan_csv_staging", X.SCAN_CSV_STAGING_SQL),
+                                      ("scan_csv_inferred", X.SCAN_CSV_INFERRED_SQL)])
+def test_export_matches_checking_sql(spark, odd, name, sql):
+    assert_same_rows(getattr(X, name)(spark, odd), sql, odd)
