@@ -164,16 +164,26 @@ def coverage(star: Star) -> DataFrame:
          / F.count(F.lit(1))).alias("pct_quantidade_nula"))
 
 
+def _boundary_years(star: Star) -> tuple[Column, Column]:
+    """First and last year of the view, as scalar subqueries over its keys.
+
+    Filtering on them keeps a plain predicate on the year, so the measures of
+    a fact partitioned by year are read for those two years only.
+    """
+    years = _view(star, "ano")
+    return years.select(F.min("ano")).scalar(), years.select(F.max("ano")).scalar()
+
+
 def _state_year(star: Star) -> DataFrame:
-    """Zero-sums of tonnes and harvested area per (uf, ano), with the first and
-    last year of the view; small because states and years are bounded."""
-    v = _view(star, "uf", "ano", "quantidade_t", "area_colhida_ha")
+    """Zero-sums of tonnes and harvested area per (uf, ano) in the first and last
+    year of the view; small because states and years are bounded."""
+    first, last = _boundary_years(star)
+    v = _view(star, "uf", "ano", "quantidade_t", "area_colhida_ha") \
+        .where(F.col("ano").isin(first, last))
     g = v.groupBy("uf", "ano").agg(zero_sum("quantidade_t").alias("q"),
                                    zero_sum("area_colhida_ha").alias("a"))
-    everything = Window.partitionBy()
     # Checkpointed: every branch of an analysis reads this small table, not the fact.
-    return pin(g.withColumn("ano_inicial", F.min("ano").over(everything))
-               .withColumn("ano_final", F.max("ano").over(everything)))
+    return pin(g.withColumn("ano_inicial", first).withColumn("ano_final", last))
 
 
 def _relevance(state_year: DataFrame, participacao_minima: float) -> DataFrame:
@@ -328,9 +338,10 @@ def _name_totals(star: Star, group: list[str], latest_only: bool) -> DataFrame:
     """Zero-sum of tonnes per municipality name (exact text) within `group`."""
     v = _view(star, "municipio", "ano", "produto", "quantidade_t")
     if latest_only:
-        latest = v.agg(F.max("ano").alias("ano"))
-        # One-row table: a broadcast of proven size.
-        v = v.join(F.broadcast(latest), "ano", "left_semi")
+        # A scalar subquery: a plain predicate on the year, which also prunes
+        # the year folders of a partitioned fact.
+        latest = v.select(F.max("ano")).scalar()
+        v = v.where(F.col("ano") == latest)
     # Checkpointed: the running total, the totals and the top-n all read it.
     return pin(v.groupBy(*group, "municipio").agg(zero_sum("quantidade_t").alias("t")))
 
@@ -399,8 +410,10 @@ def _top_producers(v: DataFrame, group: list[str], k: int) -> DataFrame:
 
 def top_municipalities(star: Star, produto: str = lookups.DEFAULT_CROP, k: int = 10) -> DataFrame:
     """The `k` largest producers of `produto` in the latest year of dim_tempo."""
-    latest = star.dim_tempo.agg(F.max("ano").alias("ano"))
-    tempo = star.dim_tempo.join(F.broadcast(latest), "ano", "left_semi")
+    # A scalar subquery keeps the year filter a plain predicate, so a fact
+    # partitioned by year is pruned to the latest year's folders.
+    latest = star.dim_tempo.select(F.max("ano")).scalar()
+    tempo = star.dim_tempo.where(F.col("ano") == latest)
     crop = star.dim_produto.where(F.col("produto") == F.lit(produto))
     restricted = Star(star.fato_producao, star.dim_municipio, crop, tempo)
     v = _view(restricted, "municipio", "uf", "quantidade_t", "area_colhida_ha")
@@ -499,12 +512,12 @@ def approx_municipality_counts(star: Star, rsd: float = 0.01) -> DataFrame:
 
 def yield_change_by_crop(star: Star, participacao_minima: float = lookups.MIN_SHARE) -> DataFrame:
     """First-to-last-year yield change per (produto, uf), states relevant per crop."""
-    v = _view(star, "uf", "produto", "ano", "quantidade_t", "area_colhida_ha")
+    first, last = _boundary_years(star)
+    v = _view(star, "uf", "produto", "ano", "quantidade_t", "area_colhida_ha") \
+        .where(F.col("ano").isin(first, last))
     g = v.groupBy("produto", "uf", "ano").agg(zero_sum("quantidade_t").alias("q"),
                                               zero_sum("area_colhida_ha").alias("a"))
-    everything = Window.partitionBy()
-    g = pin(g.withColumn("ano_inicial", F.min("ano").over(everything))
-            .withColumn("ano_final", F.max("ano").over(everything)))
+    g = pin(g.withColumn("ano_inicial", first).withColumn("ano_final", last))
     last = g.where(F.col("ano") == F.col("ano_final"))
     crop_total = F.sum("q").over(Window.partitionBy("produto"))
     rel = last.withColumn("_share", ratio(F.col("q"), crop_total)) \
@@ -557,12 +570,12 @@ def state_share_by_year(star: Star) -> DataFrame:
 
 def area_yield_decomposition(star: Star) -> DataFrame:
     """Log split of first-to-last-year growth into area and yield effects."""
-    v = _view(star, "uf", "produto", "ano", "quantidade_t", "area_colhida_ha")
+    first, last = _boundary_years(star)
+    v = _view(star, "uf", "produto", "ano", "quantidade_t", "area_colhida_ha") \
+        .where(F.col("ano").isin(first, last))
     g = v.groupBy("uf", "produto", "ano").agg(zero_sum("quantidade_t").alias("q"),
                                               zero_sum("area_colhida_ha").alias("a"))
-    everything = Window.partitionBy()
-    g = g.withColumn("ano_inicial", F.min("ano").over(everything)) \
-        .withColumn("ano_final", F.max("ano").over(everything))
+    g = g.withColumn("ano_inicial", first).withColumn("ano_final", last)
     first = F.col("ano") == F.col("ano_inicial")
     last = F.col("ano") == F.col("ano_final")
     p = g.groupBy("uf", "produto").agg(

@@ -33,8 +33,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_star(spark: SparkSession, folder: str) -> Star:
-    """The star tables stored as `<folder>/<table>.parquet`."""
-    t = {name: read_table(spark, folder, name) for name in schemas.STAR}
+    """The star tables stored as `<folder>/<table>.parquet`.
+
+    The declared schemas are passed to the reader, so a fact partitioned by
+    sk_tempo keeps that column's type and position, and its year folders are
+    pruned when the year dimension is filtered.
+    """
+    t = {}
+    for name, schema in schemas.STAR.items():
+        df = spark.read.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+        t[name] = df.select(*[f.name for f in schema.fields])
     return Star(t["fato_producao"], t["dim_municipio"], t["dim_produto"], t["dim_tempo"])
 
 
@@ -54,16 +62,22 @@ def define_star_tables(spark: SparkSession, folder: str) -> Star:
 def write_star(star: Star, folder: str) -> dict[str, str]:
     """Replace the star tables under `folder`, dimensions before the fact.
 
-    The fact is written partitioned by nothing but sorted within files by its
-    key, so scans of one municipality or year skip row groups by statistics.
-    Returns the path of each table.
+    The fact is partitioned by sk_tempo (one folder per year, pruned when an
+    analysis restricts the year dimension). It is first range-partitioned on
+    (sk_tempo, sk_produto, sk_municipio): tasks stay balanced however large a
+    year is, each writes few year folders, and files are sorted by key so row
+    group statistics skip crops and municipalities. Returns each table's path.
     """
     paths = {}
     for name, df in star.tables().items():
         path = f"{folder.rstrip('/')}/{name}.parquet"
         out = df.select(*[f.name for f in schemas.STAR[name].fields])
+        writer = out.write.mode("overwrite")
         if name == "fato_producao":
-            out = out.sortWithinPartitions("sk_tempo", "sk_produto", "sk_municipio")
-        out.write.mode("overwrite").parquet(path)
+            n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            key = ("sk_tempo", "sk_produto", "sk_municipio")
+            out = out.repartitionByRange(n, *key).sortWithinPartitions(*key)
+            writer = out.write.mode("overwrite").partitionBy("sk_tempo")
+        writer.parquet(path)
         paths[name] = path
     return paths
