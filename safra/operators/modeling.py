@@ -18,7 +18,6 @@ from safra.operators.cleaning import by_place
 from safra.operators.guards import require_rows
 from safra.operators.ordered import dense_index
 
-WIDE_KEYS = ("cod_local", "municipio", "uf", "ano", "produto")
 WIDE_COLUMNS = ("cod_local", "municipio", "uf", "ano", "produto", *lookups.MEASURES,
                 "flag_area_inconsistente")
 

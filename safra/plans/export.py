@@ -12,9 +12,6 @@ from safra.sources import csv
 from safra.sources.star import read_star
 from safra.workspace import run_folder
 
-EXPORTED = ("dim_municipio", "dim_produto", "dim_tempo", "fato_producao", "relatorio_qualidade")
-
-
 def export_star(tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Write each table as headed CSV under `target`/<name>; count the data rows written.
 

@@ -84,11 +84,3 @@ EXTRACT_FILES = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
 ])
-
-# Long layout: one row per extract record, every field as text.
-LONG_COLUMNS: tuple[str, ...] = ("cod_local", "local", "variavel", "ano", "produto", "V")
-
-
-def all_strings(schema: T.StructType) -> T.StructType:
-    """The same column names with every column typed as text (staging layout)."""
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
