@@ -471,9 +471,11 @@ def municipal_productivity(star: Star) -> DataFrame:
     # A code has one row per year in each crop: a bounded window.
     prev = F.lag("rendimento_t_ha").over(Window.partitionBy("cod_municipio", "produto")
                                          .orderBy("ano"))
-    g = g.withColumn("_prev", prev).withColumn(
+    # Checkpointed: the rank reads this table twice (value counts and the join back).
+    g = pin(g.withColumn("_prev", prev).withColumn(
         "var_rendimento_pct",
         F.when(F.col("_prev") != 0, (F.col("rendimento_t_ha") / F.col("_prev") - 1) * 100))
+        .drop("_prev"))
     names = star.dim_municipio.groupBy("cod_municipio").agg(
         F.max_by(F.struct("municipio", "uf"), "sk_municipio").alias("_n"))
     ranked = rank_desc(g, ["produto", "ano"], "producao_t", "posicao")
