@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from safra.functions import localized_number
 from safra.plans import checks as C
 from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 CASES = [
     ("constraint_violations", C.CONSTRAINT_VIOLATIONS_SQL),
@@ -53,3 +54,11 @@ def test_localized_number_cases(spark):
 
 def test_localized_matches_checking_sql(spark, odd):
     assert_same_rows(C.localized_measures(spark, odd), C.LOCALIZED_MEASURES_SQL, odd)
+
+
+@pytest.mark.parametrize("name,sql", [c for c in CASES if c[0] in ("renamed_municipalities",
+                                                                   "shared_municipality_names")])
+def test_name_reports_on_data_with_renames(spark, name, sql):
+    # The largest tables are the ones holding renamed and shared names.
+    path = data_dir("sf0.1")
+    assert assert_same_rows(getattr(C, name)(spark, path), sql, path) > 0
