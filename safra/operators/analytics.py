@@ -239,23 +239,25 @@ def _yield_change(sy: DataFrame, participacao_minima: float, strict: bool) -> Da
 
 def yield_extremes(star: Star, participacao_minima: float = lookups.MIN_SHARE,
                    strict: bool = True) -> DataFrame:
-    """Best and worst state by yield change, with the relevant state count."""
+    """Best and worst state by yield change, with the relevant state count.
+
+    One aggregate over one row per state: its relevance and, when kept by
+    yield_change, its change.
+    """
     sy = _state_year(star)
-    rel = _relevance(sy, participacao_minima).where("relevante")
-    years = sy.agg(F.min("ano").alias("ano_inicial"), F.max("ano").alias("ano_final"))
-    change = _yield_change(sy, participacao_minima, strict)
-    n = rel.agg(F.count(F.lit(1)).alias("n_ufs"))
-    best = F.struct((-F.col("var_pct")).alias("k"), F.col("uf").alias("u"))
-    ext = change.agg(
+    years = sy.select("uf", "ano_inicial", "ano_final").dropDuplicates(["uf"])
+    rel = _relevance(sy, participacao_minima).select("uf", "relevante")
+    change = _yield_change(sy, participacao_minima, strict).select("uf", "var_pct")
+    per_state = years.join(rel, "uf", "left").join(change, "uf", "left")
+    best = F.when(F.col("var_pct").isNotNull(),
+                  F.struct((-F.col("var_pct")).alias("k"), F.col("uf").alias("u")))
+    out = per_state.agg(
+        F.max("ano_inicial").cast("int").alias("ano_inicial"),
+        F.max("ano_final").cast("int").alias("ano_final"),
+        F.count_if(F.coalesce(F.col("relevante"), F.lit(False))).cast("long").alias("n_ufs"),
         F.min_by("uf", best).alias("melhor_uf"), F.max("var_pct").alias("melhor_var_pct"),
         F.max_by("uf", best).alias("pior_uf"), F.min("var_pct").alias("pior_var_pct"))
-    # Three one-row aggregates side by side.
-    one = F.lit(1).alias("_one")
-    out = years.select("*", one).join(n.select("*", one), "_one") \
-        .join(ext.select("*", one), "_one")
-    return out.select(F.col("ano_inicial").cast("int"), F.col("ano_final").cast("int"),
-                      F.col("n_ufs").cast("long"), "melhor_uf", "melhor_var_pct",
-                      "pior_uf", "pior_var_pct")
+    return out
 
 
 def _state_crop_year(star: Star) -> DataFrame:

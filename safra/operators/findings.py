@@ -76,10 +76,15 @@ def yield_finding(star: Star, participacao_minima: float = lookups.MIN_SHARE) ->
 
 
 def loss_finding(star: Star, area_minima: float = lookups.MIN_AREA_HA) -> DataFrame:
-    worst = A.worst_loss(star, area_minima, strict=False).withColumn("_k", F.lit(1))
-    national = A.national_loss(star).select(F.col("perda_pct").alias("nacional"),
-                                            F.lit(1).alias("_k"))
-    row = national.join(worst, "_k", "left")
+    worst = A.worst_loss(star, area_minima, strict=False) \
+        .select("uf", "produto", "ano", "perda_pct", F.lit(None).cast("double").alias("nacional"))
+    national = A.national_loss(star).select(
+        F.lit(None).cast("string").alias("uf"), F.lit(None).cast("string").alias("produto"),
+        F.lit(None).cast("int").alias("ano"), F.lit(None).cast("double").alias("perda_pct"),
+        F.col("perda_pct").alias("nacional"))
+    # One row from the two one-row results (the worst group may be missing).
+    row = worst.unionByName(national).agg(*[F.max(c).alias(c) for c in
+                                            ("uf", "produto", "ano", "perda_pct", "nacional")])
     text = F.format_string(
         "A perda nacional entre área plantada e colhida é de %s%%. Acima de %s ha plantados, "
         "o pior caso é %s em %s em %d, com %s%% de área perdida.",
