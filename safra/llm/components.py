@@ -29,12 +29,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     down = saved(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .distinct(), "links")
     before = None
-    while True:
+    while not down.isEmpty():
         state = down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
-            return down.select(F.col("a").alias("node"), F.col("b").alias("component")) \
-                .unionByName(down.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+            break
         before = state
         both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
         raised = _to_smallest(both, larger_only=True).distinct()
         down = saved(_to_smallest(raised, larger_only=False).where("a <> b").distinct(), "links")
+    return down.select(F.col("a").alias("node"), F.col("b").alias("component")) \
+        .unionByName(down.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

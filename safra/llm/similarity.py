@@ -11,9 +11,12 @@ order, so a candidate pair has to pass several:
 2. and 3. hashes ascending and descending: the two ends of a sorted set, which
    are compared before the whole sets are.
 
+Two prefixes also have to share as many shingles as the threshold leaves no room
+to make up for behind them.
+
 Equal sets are one node. Within the documents that share a prefix shingle, all
-are first compared with one of them (the one with the fewest rarer shingles, so
-mostly the original of edited copies). What links so is one component and needs
+are first compared with a few of them (those with the fewest rarer shingles, so
+mostly the originals of edited copies). What links so is one component and needs
 no more comparison; only pairs across components follow, with ever more leaders
 until all are decided. Work thus grows with a group's size, not with its square,
 while no link between components is missed.
@@ -125,19 +128,16 @@ def _prefixes(size: int, percent: int, common: np.ndarray):
 
 
 def _wanted_sets(size: int, bits: np.ndarray):
-    """(node, shingles) of the documents whose node has its bit set."""
+    """(node, shingles) of the documents whose doc_id has its bit set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
-            for chunk in chunks(batch.column("text")):
+            at = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False) & (WANTED_BITS - 1)
+            wanted = (bits[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1
+            for chunk in chunks(batch.column("text").filter(pa.array(wanted))):
                 found, bounds = shingles(chunk, size)
-                nodes, sizes = _node(found, bounds), np.diff(bounds)
-                at = nodes & (WANTED_BITS - 1)
-                wanted = (bits[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1
-                rows = _first_seen(nodes, sizes * wanted, seen)
                 yield pa.record_batch({
-                    "node": nodes[rows],
-                    "shingles": pa.array([found[bounds[i]:bounds[i + 1]].tobytes() for i in rows],
+                    "node": _node(found, bounds),
+                    "shingles": pa.array([found[lo:hi].tobytes() for lo, hi in zip(bounds[:-1], bounds[1:])],
                                          pa.binary())})
     return run
 
@@ -167,19 +167,32 @@ def _links(percent: int):
     return run
 
 
-def _compared(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The rows of `pairs` (a, b) that link."""
-    at = F.col("node").bitwiseAND(F.lit(WANTED_BITS - 1))
-    words = pairs.select(F.explode(F.array("a", "b")).alias("node")) \
-        .groupBy(F.shiftright(at, 6).alias("word")) \
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(node & 63 as int))")).alias("bits")).toPandas()
+def _compared(docs: DataFrame, documents: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The rows of `pairs` (a, b) that link, by their whole sets, read from one document for each."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    words = documents.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")) \
+        .groupBy(F.expr(f"shiftright(doc_id & {WANTED_BITS - 1}, 6)").alias("word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(doc_id & 63 as int))")).alias("bits")).toPandas()
     bits = np.zeros(WANTED_BITS >> 6, np.uint64)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    needed = docs.mapInArrow(_wanted_sets(size, bits), "node long, shingles binary")
-    needed = saved(needed, "sets").groupBy("node").agg(F.first("shingles").alias("shingles"))
-    return pairs.join(needed.withColumnsRenamed({"node": "a", "shingles": "left"}), "a") \
-        .join(needed.withColumnsRenamed({"node": "b", "shingles": "right"}), "b") \
-        .select("a", "b", "left", "right").mapInArrow(_links(percent), "a long, b long")
+    sets = saved(docs.mapInArrow(_wanted_sets(size, bits), "node long, shingles binary"), "sets")
+    return pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "left"}), "a") \
+        .join(sets.withColumnsRenamed({"node": "b", "shingles": "right"}), "b") \
+        .select("a", "b", "left", "right").mapInArrow(_links(percent), "a long, b long").distinct()
+
+
+def _candidates(ranked: DataFrame, prefixes: DataFrame, decided: int, reach: int, percent: int) -> DataFrame:
+    """Pairs (a, b) across components, of a group's leaders and what ranks behind them, that may link."""
+    lead = ranked.where(F.col("rank").between(decided + 1, reach)) \
+        .selectExpr("token", "node as b", "n as m", "place as at", "component as other", "rank as first")
+    pairs = ranked.join(lead, "token").where("rank > first and component <> other") \
+        .where(f"100L * least(n, m) >= {percent}L * greatest(n, m)") \
+        .where(f"least(n - place, m - at) * {100 + percent}L >= {percent}L * (n + m)") \
+        .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+    enough = f"size(array_intersect(left, right)) > ceil({percent}L * (n + m) / {100 + percent}) " \
+             f"- ceil({percent}L * greatest(n, m) / 100)"
+    return pairs.join(prefixes.selectExpr("node as a", "n", "tokens as left"), "a") \
+        .join(prefixes.selectExpr("node as b", "n as m", "tokens as right"), "b").where(enough).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -195,34 +208,25 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).orderBy("n", "token").select("token").toPandas()
     documents = seen.where("token is null").select("doc_id", "n", "node")
 
-    prefixes = docs.mapInArrow(_prefixes(size, percent, common["token"].to_numpy(np.int64)),
-                               "token long, node long, n int, place int").repartition("token")
-    leaders = prefixes.groupBy("token").agg(F.min(F.struct("place", "n", "node")).alias("leader"),
-                                            F.max("node").alias("high"), F.min("node").alias("low"))
-    shared = saved(prefixes.join(leaders.where("low <> high").select("token", "leader"), "token"), "prefixes")
-
-    fits = f"100 * least(n, m) >= {percent} * greatest(n, m) and " \
-           f"least(n - place, m - at) * {100 + percent}L >= {percent}L * (n + m)"
-    pairs = shared.selectExpr("node as a", "leader.node as b", "n", "leader.n as m", "place",
-                              "leader.place as at").where("a <> b").where(fits) \
-        .groupBy("a", "b").count().groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = saved(_compared(docs, saved(pairs, "pairs"), size, percent), "links")
-    decided, reach = 0, 8
+    found = docs.mapInArrow(_prefixes(size, percent, common["token"].to_numpy(np.int64)),
+                            "token long, node long, n int, place int").repartition("token")
+    held = found.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = saved(found.join(held.where("low <> high").select("token"), "token").distinct(), "shared")
+    prefixes = saved(shared.groupBy("node", "n").agg(F.collect_list("token").alias("tokens")), "prefixes")
+
+    links = docs.sparkSession.createDataFrame([], "a long, b long")
+    decided, reach = 0, 3
     while True:
         parts = connected_components(links)
-        named = shared.select("token", "node", "n", "place").distinct() \
-            .join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_groups = named.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        named = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        undecided = named.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low <> high").select("token")
-        ranked = saved(named.join(open_groups, "token").withColumn(
-            "rank", F.row_number().over(Window.partitionBy("token").orderBy("place", "n", "node"))), "open")
-        lead = ranked.where(F.col("rank").between(decided + 1, reach)) \
-            .selectExpr("token", "node as b", "n as m", "place as at", "component as other", "rank as first")
-        pairs = saved(ranked.join(lead, "token").where("rank > first and component <> other").where(fits)
-                      .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b"))
-                      .distinct(), "pairs")
+        ranked = saved(named.join(undecided, "token").withColumn(
+            "rank", F.row_number().over(Window.partitionBy("token").orderBy("place", "n", "node")))
+            .select("token", "node", "n", "place", "component", "rank"), "ranked")
+        pairs = saved(_candidates(ranked, prefixes, decided, reach, percent), "pairs")
         if not pairs.isEmpty():
-            links = saved(links.unionByName(_compared(docs, pairs, size, percent)), "links")
+            links = saved(links.unionByName(_compared(docs, documents, pairs, size, percent)), "links")
         elif ranked.where(F.col("rank") > reach).isEmpty():
             break
         decided, reach = reach, reach * 8
