@@ -101,7 +101,7 @@ def train(vectors: np.ndarray, labels: np.ndarray, epochs: int = 30, rate: float
 
 def train_on(docs: DataFrame) -> LanguageModel | None:
     """A model of the languages of `docs` (doc_id, text, lang), from at most `SAMPLE` of them."""
-    return train(*labelled_vectors(docs.select("doc_id", "text", F.col("lang").alias("label")),
+    return train(*labelled_vectors(docs, docs.select("doc_id", F.col("lang").alias("label")),
                                    subword_shares, SAMPLE_PER_LANGUAGE, SAMPLE))
 
 

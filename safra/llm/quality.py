@@ -135,8 +135,8 @@ def train(vectors: np.ndarray, labels: np.ndarray, epochs: int = 40, rate: float
 
 def train_on(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """A model of `labels` (doc_id, quality) from at most `SAMPLE_PER_LABEL` of the `docs` of each."""
-    known = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
-    return train(*labelled_vectors(known, ngram_shares, SAMPLE_PER_LABEL, 2 * SAMPLE_PER_LABEL))
+    return train(*labelled_vectors(docs, labels.select("doc_id", F.col("quality").alias("label")),
+                                   ngram_shares, SAMPLE_PER_LABEL, 2 * SAMPLE_PER_LABEL))
 
 
 def with_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
