@@ -38,8 +38,10 @@ def parse_decimal(text: Column | str, markers=lookups.NULL_MARKERS,
 def parse_whole_number(text: Column | str, dtype: str = "long") -> Column:
     """A code or year as an integer: '2020.0' is 2020; '2020.5' or 'n/a' is NULL."""
     t = _col(text)
-    d = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,8)"))
-    return F.when(d == F.floor(d), d.try_cast(dtype)).cast(dtype)
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)[.]?0*$", 1)
+    scaled = F.when(t.rlike("[eE]") & t.rlike(DECIMAL_TEXT), t.try_cast("decimal(38,18)"))
+    return F.coalesce(F.nullif(whole, F.lit("")).try_cast(dtype),
+                      F.when(scaled == F.floor(scaled), scaled.try_cast(dtype))).cast(dtype)
 
 
 def exact_sum(c: Column | str) -> Column:

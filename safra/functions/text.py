@@ -19,9 +19,9 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
                "\u2028\u2029\u202f\u205f\u3000")
 
-# A trailing state suffix: " - MT", "-MT", " (MT)". The letters are not
-# checked against the state of the code.
-_STATE_SUFFIX = r"(?U)\s*[-(]\s*[A-Z]{2}\)?$"
+# A state at the end of a name, after a spaced dash or in brackets. It is not
+# compared with the state of the code.
+_STATE_SUFFIX = r"(?U)\s+(?:-\s+[A-Z]{2}|\([A-Z]{2}\))\z"
 
 
 def trim_unicode(col: Column | str) -> Column:

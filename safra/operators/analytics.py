@@ -160,8 +160,8 @@ def coverage(star: Star) -> DataFrame:
         F.countDistinct("municipio").alias("municipios"),
         F.countDistinct("produto").alias("produtos"),
         F.countDistinct("ano").alias("anos"),
-        (F.count_if(F.col("quantidade_t").isNull()).cast("double") * 100
-         / F.count(F.lit(1))).alias("pct_quantidade_nula"))
+        F.try_divide(F.count_if(F.col("quantidade_t").isNull()).cast("double") * 100,
+                     F.count(F.lit(1))).alias("pct_quantidade_nula"))
 
 
 def _boundary_years(star: Star) -> tuple[Column, Column]:
@@ -207,9 +207,11 @@ def relevant_states(star: Star, participacao_minima: float = lookups.MIN_SHARE,
 def _relevant_states(sy: DataFrame, participacao_minima: float, strict: bool) -> DataFrame:
     rel = _relevance(sy, participacao_minima).where("relevante")
     out = rel.select("uf", F.col("producao_t").cast(D28), "participacao")
-    if not strict:
-        return out
-    return require_rows(out, "fewer than two states reach the minimum share", at_least=2)
+    return _with_two_states(out, out) if strict else out
+
+
+def _with_two_states(result: DataFrame, relevant: DataFrame) -> DataFrame:
+    return require_rows(result, "fewer than two states reach the minimum share", at_least=2, of=relevant)
 
 
 def _yield_change_rows(sy: DataFrame, participacao_minima: float) -> DataFrame:
@@ -233,8 +235,7 @@ def _yield_change(sy: DataFrame, participacao_minima: float, strict: bool) -> Da
                       & (F.col("rend_inicial") > 0))
     out = kept.select("uf", "rend_inicial", "rend_final",
                       ((F.col("rend_final") / F.col("rend_inicial") - 1) * 100).alias("var_pct"))
-    return out.join(_relevant_states(sy, participacao_minima, strict).select("uf"), "uf",
-                    "left_semi")
+    return _with_two_states(out, _relevant_states(sy, participacao_minima, False)) if strict else out
 
 
 def yield_extremes(star: Star, participacao_minima: float = lookups.MIN_SHARE,
@@ -247,7 +248,7 @@ def yield_extremes(star: Star, participacao_minima: float = lookups.MIN_SHARE,
     sy = _state_year(star)
     years = sy.select("uf", "ano_inicial", "ano_final").dropDuplicates(["uf"])
     rel = _relevance(sy, participacao_minima).select("uf", "relevante")
-    change = _yield_change(sy, participacao_minima, strict).select("uf", "var_pct")
+    change = _yield_change(sy, participacao_minima, False).select("uf", "var_pct")
     per_state = years.join(rel, "uf", "left").join(change, "uf", "left")
     best = F.when(F.col("var_pct").isNotNull(),
                   F.struct((-F.col("var_pct")).alias("k"), F.col("uf").alias("u")))
@@ -257,7 +258,7 @@ def yield_extremes(star: Star, participacao_minima: float = lookups.MIN_SHARE,
         F.count_if(F.coalesce(F.col("relevante"), F.lit(False))).cast("long").alias("n_ufs"),
         F.min_by("uf", best).alias("melhor_uf"), F.max("var_pct").alias("melhor_var_pct"),
         F.max_by("uf", best).alias("pior_uf"), F.min("var_pct").alias("pior_var_pct"))
-    return out
+    return _with_two_states(out, _relevant_states(sy, participacao_minima, False)) if strict else out
 
 
 def _state_crop_year(star: Star) -> DataFrame:

@@ -1,14 +1,9 @@
-"""The five headline findings of the star, as one small table.
+"""The headline figures of the star as one small table of typed values.
 
-Coverage, concentration, yield change, area loss and implied price are each
-reduced to one row and rendered as a Portuguese sentence. A finding whose
-precondition does not hold (fewer than two relevant states, no group above
-the minimum area) reports status 'erro' with the reason, and the others are
-still computed: the preconditions are evaluated in the plan, not raised.
-
-Numbers use the Brazilian format (see :func:`safra.functions.localized_number`);
-percentages keep a decimal point and are rounded half to even first, because
-``format_string`` rounds ties up.
+Each finding is a few measures: coverage, concentration, yield change, area loss
+and implied price. A finding whose precondition does not hold has status
+``unavailable`` and the others are still computed: preconditions are evaluated in
+the plan, not raised.
 """
 
 from __future__ import annotations
@@ -19,95 +14,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safra import lookups
-from safra.functions import localized_number
 from safra.operators import analytics as A
 from safra.sources.star import Star
 
-COLUMNS = ("posicao", "achado", "status", "texto")
-
-
-def _pct(x: Column, digits: int = 1, signed: bool = False) -> Column:
-    fmt = f"%{'+' if signed else ''}.{digits}f"
-    return F.format_string(fmt, F.bround(x, digits))
-
-
-def _finding(row: DataFrame, position: int, name: str, ok: Column, text: Column,
-             error: str) -> DataFrame:
-    return row.select(F.lit(position).alias("posicao"), F.lit(name).alias("achado"),
-                      F.when(ok, F.lit("ok")).otherwise(F.lit("erro")).alias("status"),
-                      F.when(ok, text).otherwise(F.lit(error)).alias("texto"))
-
-
-def coverage_finding(star: Star) -> DataFrame:
-    c = A.coverage(star)
-    text = F.format_string(
-        "Base final com %s linhas na fato: %s municípios, %s produtos e %s anos. "
-        "%s%% dos registros não têm quantidade informada e ficaram nulos, não zero.",
-        localized_number("linhas"), localized_number("municipios"), F.col("produtos"),
-        F.col("anos"), _pct(F.col("pct_quantidade_nula")))
-    return _finding(c, 1, "cobertura", F.col("linhas") > 0, text, "base vazia")
-
-
-def concentration_finding(star: Star, n: int = 50) -> DataFrame:
-    half = A.half_volume_count(star)
-    share = A.top_n_share(star, n)
-    # Both are one row for the latest year; the aggregate keeps one row when empty.
-    row = half.join(share, "ano", "full").agg(
-        F.max("ano").alias("ano"), F.max("n_para_metade").alias("n_para_metade"),
-        F.max("universo").alias("universo"), F.max("participacao").alias("participacao"))
-    text = F.format_string(
-        "Em %d, os %d maiores municípios somam %s%% da produção. Metade do volume vem de "
-        "%s municípios, num universo de %s.",
-        F.col("ano"), F.lit(n), _pct(F.col("participacao") * 100),
-        localized_number("n_para_metade"), localized_number("universo"))
-    return _finding(row, 2, "concentracao", F.col("ano").isNotNull(), text, "sem produção")
-
-
-def yield_finding(star: Star, participacao_minima: float = lookups.MIN_SHARE) -> DataFrame:
-    ext = A.yield_extremes(star, participacao_minima, strict=False)
-    text = F.format_string(
-        "Entre %d e %d, nas %d UFs com ao menos %s%% da produção nacional, o rendimento "
-        "(t/ha) variou %s%% em %s e %s%% em %s.",
-        F.col("ano_inicial"), F.col("ano_final"), F.col("n_ufs"),
-        _pct(F.lit(participacao_minima * 100), 0), _pct(F.col("melhor_var_pct"), 1, True),
-        F.col("melhor_uf"), _pct(F.col("pior_var_pct"), 1, True), F.col("pior_uf"))
-    ok = (F.col("n_ufs") >= 2) & F.col("melhor_uf").isNotNull()
-    return _finding(ext, 3, "rendimento", ok, text, "poucas UFs acima do corte de relevância")
+AVAILABLE, UNAVAILABLE = "ok", "unavailable"
 
 
-def loss_finding(star: Star, area_minima: float = lookups.MIN_AREA_HA) -> DataFrame:
-    worst = A.worst_loss(star, area_minima, strict=False) \
-        .select("uf", "produto", "ano", "perda_pct", F.lit(None).cast("double").alias("nacional"))
-    national = A.national_loss(star).select(
-        F.lit(None).cast("string").alias("uf"), F.lit(None).cast("string").alias("produto"),
-        F.lit(None).cast("int").alias("ano"), F.lit(None).cast("double").alias("perda_pct"),
-        F.col("perda_pct").alias("nacional"))
-    # One row from the two one-row results (the worst group may be missing).
-    row = worst.unionByName(national).agg(*[F.max(c).alias(c) for c in
-                                            ("uf", "produto", "ano", "perda_pct", "nacional")])
-    text = F.format_string(
-        "A perda nacional entre área plantada e colhida é de %s%%. Acima de %s ha plantados, "
-        "o pior caso é %s em %s em %d, com %s%% de área perdida.",
-        _pct(F.col("nacional")), localized_number(F.lit(area_minima)), F.col("produto"),
-        F.col("uf"), F.col("ano"), _pct(F.col("perda_pct")))
-    return _finding(row, 4, "perda", F.col("uf").isNotNull(), text,
-                    "nenhum recorte acima da área mínima")
+def _measures(row: DataFrame, finding: str, available: Column, measures: dict[str, tuple[str, str, Column | None]]
+              ) -> DataFrame:
+    """One row for each measure (name: column, unit, what it is about) of a one-row result."""
+    ok = F.coalesce(available, F.lit(False))
+    values = [F.struct(F.lit(name).alias("measure"), F.when(ok, F.col(column).cast("double")).alias("value"),
+                       F.lit(unit).alias("unit"),
+                       F.when(ok, F.lit(None) if about is None else about).cast("string").alias("about"))
+              for name, (column, unit, about) in measures.items()]
+    return row.select(F.lit(finding).alias("finding"),
+                      F.when(ok, AVAILABLE).otherwise(UNAVAILABLE).alias("status"),
+                      F.explode(F.array(*values)).alias("m")).select("finding", "m.*", "status")
 
 
-def price_finding(star: Star) -> DataFrame:
-    p = A.implied_price_change(star)
-    text = F.format_string(
-        "O valor implícito por tonelada passou de R$ %s em %d para R$ %s em %d (%s%%), "
-        "em valores nominais.",
-        localized_number("preco_inicial"), F.col("ano_inicial"),
-        localized_number("preco_final"), F.col("ano_final"), _pct(F.col("var_pct"), 1, True))
-    return _finding(p, 5, "preco", F.col("var_pct").isNotNull(), text, "preço indisponível")
+def _one_row(*results: DataFrame) -> DataFrame:
+    """The columns of several results of at most one row, NULL where a result is empty."""
+    all_rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), results)
+    return all_rows.agg(*[F.max(c).alias(c) for c in all_rows.columns])
 
 
 def analysis_findings(star: Star, participacao_minima: float = lookups.MIN_SHARE,
-                      area_minima: float = lookups.MIN_AREA_HA) -> DataFrame:
-    """Five rows (posicao, achado, status, texto), in the order of the report."""
-    parts = [coverage_finding(star), concentration_finding(star),
-             yield_finding(star, participacao_minima), loss_finding(star, area_minima),
-             price_finding(star)]
-    return reduce(lambda a, b: a.unionByName(b), parts).orderBy("posicao")
+                      area_minima: float = lookups.MIN_AREA_HA, largest: int = 50) -> DataFrame:
+    """(finding, measure, value, unit, about, status); about names the state, crop or year of a value."""
+    year = F.col("ano").cast("string")
+    coverage = _measures(A.coverage(star), "coverage", F.col("linhas") > 0, {
+        "fact_rows": ("linhas", "rows", None), "municipalities": ("municipios", "names", None),
+        "crops": ("produtos", "names", None), "years": ("anos", "years", None),
+        "unknown_tonnes": ("pct_quantidade_nula", "%", None)})
+    concentration = _measures(
+        _one_row(A.half_volume_count(star), A.top_n_share(star, largest)), "concentration", F.col("ano").isNotNull(), {
+            f"share_of_largest_{largest}": ("participacao", "fraction", year),
+            "municipalities_for_half": ("n_para_metade", "municipalities", year),
+            "producing_municipalities": ("universo", "municipalities", year)})
+    change = _measures(A.yield_extremes(star, participacao_minima, strict=False), "yield_change",
+                       (F.col("n_ufs") >= 2) & F.col("melhor_uf").isNotNull(), {
+                           "best_state": ("melhor_var_pct", "%", F.col("melhor_uf")),
+                           "worst_state": ("pior_var_pct", "%", F.col("pior_uf")),
+                           "states_compared": ("n_ufs", "states", None)})
+    worst = A.worst_loss(star, area_minima, strict=False).select("uf", "produto", "ano", "perda_pct")
+    national = A.national_loss(star).select(F.col("perda_pct").alias("nacional"))
+    loss = _measures(_one_row(worst, national), "area_loss", F.col("uf").isNotNull(), {
+        "national": ("nacional", "%", None),
+        "worst_group": ("perda_pct", "%", F.concat_ws(", ", "uf", "produto", year))})
+    price = _measures(A.implied_price_change(star), "implied_price", F.col("var_pct").isNotNull(), {
+        "first_year": ("preco_inicial", "BRL/t", F.col("ano_inicial")),
+        "last_year": ("preco_final", "BRL/t", F.col("ano_final")), "change": ("var_pct", "%", None)})
+    return reduce(DataFrame.unionByName, [coverage, concentration, change, loss, price])

@@ -10,19 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def require_rows(df: DataFrame, message: str, at_least: int = 1) -> DataFrame:
-    """`df` unchanged, but executing it fails when it has fewer than `at_least` rows."""
-    n = df.agg(F.count(F.lit(1)).alias("_n"))
+def require_rows(df: DataFrame, message: str, at_least: int = 1, of: DataFrame | None = None) -> DataFrame:
+    """`df` unchanged, but executing it fails when `of`, or `df` itself, has fewer than `at_least` rows.
+
+    Guard the last step of a job: a filter or join behind the guard could remove it.
+    """
+    n = (df if of is None else of).agg(F.count(F.lit(1)).alias("_n"))
     failing = F.when(F.col("_n") < at_least, F.raise_error(F.lit(message)))
     guard = n.where(F.coalesce(failing.cast("boolean"), F.lit(False)))
     empty = guard.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
     return df.unionByName(empty)
-
-
-def require_none(df: DataFrame, condition, message: str) -> DataFrame:
-    """`df` unchanged, but executing it fails when any row meets `condition`."""
-    bad = df.agg(F.count_if(condition).alias("_bad"))
-    failing = F.when(F.col("_bad") > 0, F.raise_error(F.lit(message)))
-    guard = bad.where(F.coalesce(failing.cast("boolean"), F.lit(False)))
-    empty = guard.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields])
-    return df.unionByName(empty)

@@ -30,7 +30,7 @@ def export_star(tables: dict[str, DataFrame], target: str) -> DataFrame:
 def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star of `folder` and the null profile of its extracts as CSV."""
     star = read_star(spark, folder)
-    tables = {**star.tables(), "relatorio_qualidade": null_profile(spark, folder)}
+    tables = {**star.tables(), "null_profile": null_profile(spark, folder)}
     return export_star(tables, run_folder(spark, "export"))
 
 
@@ -64,7 +64,7 @@ SELECT 'dim_municipio' AS tabela, COUNT(*) AS linhas FROM dim_municipio
 UNION ALL SELECT 'dim_produto', COUNT(*) FROM dim_produto
 UNION ALL SELECT 'dim_tempo', COUNT(*) FROM dim_tempo
 UNION ALL SELECT 'fato_producao', COUNT(*) FROM fato_producao
-UNION ALL SELECT 'relatorio_qualidade', 10
+UNION ALL SELECT 'null_profile', 10
 """
 
 _TEXT = ", ".join(

@@ -108,7 +108,7 @@ _TYPED = _RESOLVED + f"""
 , typed0 AS (
   SELECT {_whole('cod_local', 'BIGINT')} AS cod_local, {_whole('ano', 'INTEGER')} AS ano,
          produto, CASE {_CAMPO} END AS campo,
-         regexp_replace(local, '{_SUFFIX_WS}*[-(]{_SUFFIX_WS}*[A-Z]{{2}}\\)?$', '') AS municipio,
+         regexp_replace(local, '{_SUFFIX_WS}+(-{_SUFFIX_WS}+[A-Z]{{2}}|\\([A-Z]{{2}}\\))$', '') AS municipio,
          CASE WHEN v IN ({_MARKERS}) THEN NULL
               WHEN regexp_full_match(v, '{_DECIMAL}') THEN TRY_CAST(v AS DECIMAL(18,2)) END
            AS valor,

@@ -15,9 +15,13 @@ from pyspark.sql import types as T
 from safra import schemas
 
 WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-                 "emptyValue": '""', "quoteAll": "false", "encoding": "UTF-8"}
-READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-                "multiLine": "false"}
+                 "emptyValue": '""', "quoteAll": "false", "encoding": "UTF-8",
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# NULL is a field without quotes, and empty text has them; the reader keeps them apart only if
+# NULL has a value of its own. A name may hold a line break, so a file is read as a whole; tables have many files.
+READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
+                "nullValue": "\u0000", "emptyValue": "",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _as_text(field: T.StructField):
@@ -57,10 +61,10 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def typed_from_text(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Convert text columns back to `schema`: empty is NULL, booleans 'True'/'False'."""
+    """Convert text columns back to `schema`; booleans are 'True' and 'False', empty text stays text."""
     cols = []
     for f in schema.fields:
-        v = F.nullif(F.col(f.name), F.lit(""))
+        v = F.col(f.name) if isinstance(f.dataType, T.StringType) else F.nullif(F.col(f.name), F.lit(""))
         if isinstance(f.dataType, T.BooleanType):
             cols.append(F.when(v == "True", True).when(v == "False", False).cast("boolean")
                         .alias(f.name))

@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safra import lookups
+from safra.functions.text import trim_unicode
 
 ARRAY_OF_RECORDS = "array<map<string,string>>"
+# The type of {"body": array of objects whose values are all text}.
+TEXT_RECORDS = r"\AOBJECT<body: ARRAY<(?:VOID|OBJECT<(?:[^:<>]+: STRING(?:, )?)*+>)>>\z"
 
 OK = "ok"
 NOT_JSON = "not_json"
@@ -57,9 +60,12 @@ def parse_bodies(files: DataFrame) -> DataFrame:
     Callers never filter on `parsed` directly: Spark would push the filter
     below this projection and parse the body once for every use.
     """
-    parsed = F.from_json(F.trim(F.col("body")), ARRAY_OF_RECORDS)
-    # An element that is not an object makes the body unusable as a whole.
-    return files.withColumn("parsed", F.when(~F.exists(parsed, lambda e: e.isNull()), parsed))
+    body = trim_unicode("body")
+    # Text after the array is only an error inside a larger document.
+    shape = F.schema_of_variant(F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))))
+    parsed = F.when(shape.rlike(TEXT_RECORDS), F.from_json(body, ARRAY_OF_RECORDS))
+    unusable = F.exists(parsed, lambda e: e.isNull() | F.exists(F.map_values(e), lambda v: v.isNull()))
+    return files.withColumn("parsed", F.when(~unusable, parsed))
 
 
 def _role_key(header: Column, letter: str, terms: tuple[str, ...]) -> Column:

@@ -1,22 +1,23 @@
-"""The findings report keeps going when one finding cannot be computed."""
+"""The findings keep their typed values, also when one finding can't be computed."""
 
 from safra.operators.findings import analysis_findings
+from safra.operators import analytics
 from safra.sources.star import read_star
 
+FINDINGS = {"coverage", "concentration", "yield_change", "area_loss", "implied_price"}
+
 
 def test_five_findings(spark, sf001):
-    rows = analysis_findings(read_star(spark, sf001)).collect()
-    assert [r.posicao for r in rows] == [1, 2, 3, 4, 5]
-    assert [r.achado for r in rows] == ["cobertura", "concentracao", "rendimento", "perda",
-                                        "preco"]
-    assert all(r.status == "ok" and r.texto for r in rows)
+    star = read_star(spark, sf001)
+    rows = analysis_findings(star).collect()
+    assert {r.finding for r in rows} == FINDINGS
+    assert all(r.status == "ok" and r.value is not None for r in rows)
+    value = {r.measure: r.value for r in rows}
+    assert value["fact_rows"] == analytics.coverage(star).first()["linhas"]
 
 
 def test_failed_finding_leaves_the_others(spark, sf001):
-    star = read_star(spark, sf001)
-    rows = analysis_findings(star, participacao_minima=0.99, area_minima=1e15).collect()
-    status = {r.achado: r.status for r in rows}
-    assert status == {"cobertura": "ok", "concentracao": "ok", "rendimento": "erro",
-                      "perda": "erro", "preco": "ok"}
-    texts = {r.achado: r.texto for r in rows}
-    assert texts["perda"] == "nenhum recorte acima da área mínima"
+    rows = analysis_findings(read_star(spark, sf001), participacao_minima=0.99, area_minima=1e15).collect()
+    assert {r.finding for r in rows} == FINDINGS
+    assert {r.finding for r in rows if r.status != "ok"} == {"yield_change", "area_loss"}
+    assert all((r.value is None) == (r.status != "ok") for r in rows)

@@ -139,7 +139,7 @@ def test_export_counts(spark, sf0001):
     out = {r.tabela: r.linhas for r in X.export_star_csv(spark, sf0001).collect()}
     for t in ("dim_municipio", "dim_produto", "dim_tempo", "fato_producao"):
         assert out[t] == spark.read.parquet(f"{sf0001}/{t}.parquet").count()
-    assert out["relatorio_qualidade"] == 10
+    assert out["null_profile"] == 10
 
 
 def test_csv_quotes_and_nulls(spark):
