@@ -51,10 +51,10 @@ def process_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     extracts.records_of(rows).write.mode("overwrite").parquet(f"{p['records']}/batch={batch_id}")
 
     all_checks = spark.read.parquet(p["checks"]).drop("batch")
-    if all_checks.where(F.col("status") == extracts.OK).isEmpty():
-        return
     all_checks.where(F.col("status") != extracts.OK).write.mode("overwrite") \
         .parquet(f"{p['star']}/quarantine.parquet")
+    if all_checks.where(F.col("status") == extracts.OK).isEmpty():
+        return
     records = spark.read.parquet(p["records"]).drop("batch")
     model_records(records, pin(all_checks), p["star"])
 
