@@ -192,10 +192,11 @@ _SLOTS = T.StructType([T.StructField(n, T.LongType()) for n in
                        ("length", "from", "to", "uses", "sequence", "begin")])
 
 
-def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def packed(pieces: DataFrame, capacity: int = CAPACITY, key: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
     """Add sequence_id and offset to `pieces` (doc_id, piece, length, more), all lengths in 1 to `capacity`.
 
-    The pieces of a sequence lie one after the other from offset 0.
+    The pieces of a sequence lie one after the other from offset 0. Rows that agree
+    in `key` have to agree in all columns.
     """
     spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -211,7 +212,7 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # At most one combination for each length, so the table is bounded by the capacity alone.
     table = F.broadcast(spark.createDataFrame(slots, _SLOTS))
     buckets = max(1, sum(counts.values()) // 200_000)
-    place = numbered(pieces, "length", ["doc_id", "piece"], buckets, "_at")
+    place = numbered(pieces, "length", list(key), buckets, "_at")
     nth = F.col("_at") - F.col("from")
     return place.join(table, (place["length"] == table["length"]) & (F.col("_at") >= F.col("from"))
                       & (F.col("_at") < F.col("to"))).drop(table["length"]) \
@@ -223,12 +224,13 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def training_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """One row for each packed sequence: sequence_id, doc_ids, and ids in their order.
 
-    A sequence has at most `capacity` pieces, so gathering one is bounded.
+    A sequence has at most `capacity` pieces, so gathering one is bounded. A document
+    that `docs` repeats is packed as often as it is there.
     """
-    pieces = saved(token_pieces(docs, tokenizer, capacity), "pieces")
-    places = packed(pieces.select("doc_id", "piece", "length"), capacity)
+    pieces = saved(token_pieces(docs, tokenizer, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = packed(pieces.select("row", "length"), capacity, ("row",)).drop("length")
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return pieces.drop("length").join(places, ["doc_id", "piece"]).groupBy("sequence_id").agg(parts.alias("parts")) \
+    return pieces.join(places, "row").groupBy("sequence_id").agg(parts.alias("parts")) \
         .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"),
                 F.expr("aggregate(parts, X'', (all, part) -> all || part.ids)").alias("ids"))
 

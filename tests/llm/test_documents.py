@@ -55,6 +55,17 @@ def test_packing_keeps_every_token(docs, texts, no_docs):
     assert packing.packed(packing.token_pieces(no_docs, TOKENIZER).drop("ids")).count() == 0
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizers")
+def test_repeated_documents_are_packed_as_often_as_they_are_there(docs, no_docs):
+    twice = docs.unionByName(docs)
+    wanted = Counter(bytes(r["ids"]) for r in packing.token_pieces(twice, TOKENIZER, 256).collect())
+    sequences = packing.training_sequences(twice, TOKENIZER, 256).collect()
+    assert all(len(r["ids"]) <= 4 * 256 for r in sequences)
+    assert sum(len(r["ids"]) for r in sequences) == sum(len(ids) * n for ids, n in wanted.items())
+    assert sum(len(r["doc_ids"]) for r in sequences) == sum(wanted.values())
+    assert packing.training_sequences(no_docs, TOKENIZER).count() == 0
+
+
 def test_fullest_combination():
     assert sum(packing.fullest({7: 2, 5: 1, 3: 4}, 16)) == 16
     assert packing.fullest({9: 1}, 8) == []
@@ -117,6 +128,13 @@ def test_language_of_held_out_texts(spark, docs, no_docs):
     assert odd[55]["lang_pred"] == odd[56]["lang_pred"] == "und" and not odd[55]["accepted"]
     assert language.train_on(no_docs) is None
     assert language.with_language(docs, None).where("lang_pred <> 'und' or accepted").count() == 0
+    kept = language.drop_unknown_language(known.withColumn("has_letter", F.lit("x")).unionByName(
+        spark.createDataFrame([(900, None, None, "x"), (901, "12 34", "aa", "x")],
+                              "doc_id long, text string, lang string, has_letter string")))
+    assert kept.columns == ["doc_id", "text", "lang", "has_letter"]
+    ids = {r["doc_id"] for r in kept.where("has_letter = 'x' and lang is not null").collect()}
+    assert len(ids) >= 195 and not ids & {900, 901}
+    assert language.drop_unknown_language(no_docs).count() == 0
 
 
 def test_quality_measures(docs, texts, no_docs):
