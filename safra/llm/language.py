@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safra.llm.samples import byte_runs, labelled_vectors
@@ -105,28 +105,46 @@ def train_on(docs: DataFrame) -> LanguageModel | None:
                                    subword_shares, SAMPLE_PER_LANGUAGE, SAMPLE))
 
 
+def _predicted(model: LanguageModel | None, texts: pa.Array, has_letter: pa.Array
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and acceptance of each text."""
+    known = has_letter.to_numpy(zero_copy_only=False) & (model is not None)
+    names, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
+    if model is None:
+        return names, scores, known
+    found = [model.probabilities(v) for c in chunks(texts) for v in subword_shares(c)]
+    for i in np.flatnonzero(known):
+        names[i], scores[i] = model.languages[found[i].argmax()], found[i].max()
+    return names, scores, known & (scores >= model.least)
+
+
+def _has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def with_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """(doc_id, lang_pred, score, accepted) for each row of `docs` (doc_id, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = batch.column("has_letter").to_numpy(zero_copy_only=False) & (model is not None)
-            names, scores = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
-            if model is not None:
-                found = [model.probabilities(v) for c in chunks(batch.column("text")) for v in subword_shares(c)]
-                for i in np.flatnonzero(known):
-                    names[i], scores[i] = model.languages[found[i].argmax()], found[i].max()
+            names, scores, accepted = _predicted(model, batch.column("text"), batch.column("has_letter"))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()),
-                                   "score": scores,
-                                   "accepted": known & (scores >= (model.least if model else 0.0))})
-    letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", letter.alias("has_letter")) \
+                                   "score": scores, "accepted": accepted})
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _has_letter().alias("has_letter")) \
         .mapInArrow(run, "doc_id long, lang_pred string, score double, accepted boolean")
 
 
 def drop_unknown_language(docs: DataFrame) -> DataFrame:
-    """`docs` without the documents whose language is rejected."""
-    rejected = with_language(docs, train_on(docs)).where("not accepted").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    """`docs` without the rows whose language is rejected.
+
+    Whole rows pass the prediction and are kept or dropped there, so no text is shuffled.
+    """
+    model, width, text = train_on(docs), len(docs.columns), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            accepted = _predicted(model, batch.column(text), batch.column(width))[2]
+            yield batch.select(list(range(width))).filter(pa.array(accepted, pa.bool_()))
+    return docs.select("*", _has_letter().alias("_has_letter")).mapInArrow(run, docs.schema)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
