@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ CAPACITY = 2048
 END_TOKEN = 0
 #: Words whose tokens a task remembers; then it starts afresh.
 REMEMBERED_WORDS = 1_000_000
-TEXTS_AT_ONCE = 2048
+TEXTS_AT_ONCE = 1024
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Letters, then marks that have tokens of their own.
@@ -59,38 +59,45 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[str, int] = {}
-        self.letters: dict[str, tuple[int, ...]] = {}
+        # Columns, not Python objects: a worker keeps them beside the executor's heap.
+        self.words = pa.array([], pa.string())
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def encode(self, words: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(x.ids) for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(self, words: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, new: pa.Array) -> None:
+        words = new.to_pylist()
         plain = [_PLAIN.fullmatch(w) for w in words]
         marks = list({m[2] for m in plain if m})
         of_marks = dict(zip(marks, self.encode(marks)))
         others = iter(self.encode([w for w, m in zip(words, plain) if not m]))
-        tokenize, letters = self.tokenizer.model.tokenize, self.letters
-        for word in {m[1].lower() for m in plain if m}.difference(letters):
-            letters[word] = tuple([t.id for t in tokenize(word.translate(self.written))])
-        parts = [part for m in plain for part in
-                 ((letters[m[1].lower()], of_marks[m[2]]) if m else (next(others), ()))]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)).reshape(-1, 2).sum(axis=1)
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(parts), np.uint32)])
+        tokenize = self.tokenizer.model.tokenize
+        letters = {word: array("I", [t.id for t in tokenize(word.translate(self.written))]).tobytes()
+                   for word in {m[1].lower() for m in plain if m}}
+        ids = [letters[m[1].lower()] + of_marks[m[2]] if m else next(others) for m in plain]
+        self.words = pa.concat_arrays([self.words, new])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) // 4 for x in ids], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(ids), np.uint32)])
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where `words`, all different, stand among those remembered; new ones are learned."""
+        known = pc.index_in(words, value_set=self.words)
+        if len(self.words) + known.null_count > REMEMBERED_WORDS:
+            self.forget()
+            known = pa.nulls(len(words), pa.int32())
+        place = known.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        place[place < 0] = len(self.words) + np.arange(known.null_count)
+        if known.null_count:
+            self.learn(words.filter(known.is_null()))
+        return place
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed with END_TOKEN, and the texts' bounds."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.places) + len(distinct) > REMEMBERED_WORDS:
-            self.forget()
-        self.learn([w for w in distinct if w not in self.places])
-        place = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
+        place = self.places(words.dictionary)
         ends = self.ends
         # One word more for each text: END_TOKEN.
         counts = np.diff(np.asarray(split.offsets))
@@ -110,7 +117,7 @@ class WordTokens:
 
 @lru_cache(1)
 def _word_tokens(path: str) -> WordTokens:
-    """Kept by a Python worker from task to task."""
+    """The tokenizer is loaded once for each Python worker."""
     return WordTokens(path)
 
 
@@ -133,6 +140,9 @@ def _pieces(path: str, capacity: int):
                     "piece": piece.astype(np.int32), "start": start, "length": length,
                     "ids": pa.Array.from_buffers(pa.binary(), len(doc), [
                         None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))])})
+        # The worker lives on while the executor runs other stages.
+        tokens.forget()
+        pa.default_memory_pool().release_unused()
     return run
 
 
