@@ -438,11 +438,10 @@ def production_kpis(star: Star) -> DataFrame:
     """
     v = _view(star, "produto", "ano", "quantidade_t", "area_plantada_ha", "area_colhida_ha",
               "valor_producao_mil_reais")
-    g = v.cube("produto", "ano").agg(
-        exact_sum("quantidade_t").alias("producao_t"),
-        exact_sum("area_plantada_ha").alias("area_plantada_ha"),
-        exact_sum("area_colhida_ha").alias("area_colhida_ha"),
-        exact_sum("valor_producao_mil_reais").alias("valor_mil_reais"))
+    sums = [exact_sum(c).alias(c) for c in lookups.MEASURES]
+    # Summed by crop and year first: the cube then copies those few rows, not the fact.
+    g = v.groupBy("produto", "ano").agg(*sums).cube("produto", "ano").agg(*sums) \
+        .withColumnsRenamed({"quantidade_t": "producao_t", "valor_producao_mil_reais": "valor_mil_reais"})
     return g.select("produto", F.col("ano").cast("int"), F.col("producao_t").cast(D28),
                     F.col("area_plantada_ha").cast(D28), F.col("area_colhida_ha").cast(D28),
                     F.col("valor_mil_reais").cast(D28),
@@ -452,7 +451,9 @@ def production_kpis(star: Star) -> DataFrame:
 def state_ranking(star: Star) -> DataFrame:
     """States ranked by tonnes in each year, per crop and for all crops (NULL)."""
     v = _view(star, "ano", "produto", "uf", "quantidade_t")
-    g = v.groupingSets([["ano", "produto", "uf"], ["ano", "uf"]], "ano", "produto", "uf") \
+    # Summed first, so that the grouping sets copy a bounded table.
+    g = v.groupBy("ano", "produto", "uf").agg(exact_sum("quantidade_t").alias("quantidade_t")) \
+        .groupingSets([["ano", "produto", "uf"], ["ano", "uf"]], "ano", "produto", "uf") \
         .agg(exact_sum("quantidade_t").alias("producao_t"))
     # At most one row per state in each (ano, produto): a bounded window.
     w = Window.partitionBy("ano", "produto").orderBy(F.col("producao_t").desc_nulls_last())
@@ -616,6 +617,29 @@ def region_yield_within_crop(star: Star) -> DataFrame:
                     F.col("area_colhida_ha").cast(D28), "rendimento_t_ha", index.alias("indice"))
 
 
+def crop_mix_effect(star: Star) -> DataFrame:
+    """Each region's yield gap to the nation per year, split into crop mix and yield within crops.
+
+    The mix effect is the gap the region would have if each of its crops yielded
+    what that crop yields nationally; the yield effect is the rest. Crops of a
+    region and year without tonnes or harvested area count nowhere.
+    """
+    v = _view(star, "regiao", "produto", "ano", "quantidade_t", "area_colhida_ha")
+    g = v.groupBy("regiao", "produto", "ano").agg(exact_sum("quantidade_t").alias("q"),
+                                                  exact_sum("area_colhida_ha").alias("a")) \
+        .where(F.col("q").isNotNull() & (F.col("a") > 0))
+    crop, year = Window.partitionBy("produto", "ano"), Window.partitionBy("ano")
+    expected = F.col("a").cast("double") * _yield(F.sum("q").over(crop), F.sum("a").over(crop))
+    r = g.withColumn("e", expected).groupBy("regiao", "ano").agg(
+        F.sum("q").alias("q"), F.sum("a").alias("a"), F.sum("e").alias("e"))
+    r = r.select("regiao", "ano", _yield("q", "a").alias("rendimento_t_ha"),
+                 _yield(F.sum("q").over(year), F.sum("a").over(year)).alias("rendimento_nacional"),
+                 ratio("e", "a").alias("_esperado"))
+    return r.select("regiao", "ano", "rendimento_t_ha", "rendimento_nacional",
+                    (F.col("_esperado") - F.col("rendimento_nacional")).alias("efeito_mix"),
+                    (F.col("rendimento_t_ha") - F.col("_esperado")).alias("efeito_rendimento"))
+
+
 def yield_trend_by_state(star: Star, min_years: int = 3) -> DataFrame:
     """Least-squares yield trend per (uf, produto) over years with a known yield."""
     v = _view(star, "uf", "produto", "ano", "quantidade_t", "area_colhida_ha")

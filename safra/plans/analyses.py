@@ -141,6 +141,10 @@ def region_yield_within_crop(spark: SparkSession, folder: str) -> DataFrame:
     return A.region_yield_within_crop(read_star(spark, folder))
 
 
+def crop_mix_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return A.crop_mix_effect(read_star(spark, folder))
+
+
 def yield_trend_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return A.yield_trend_by_state(read_star(spark, folder))
 
@@ -514,6 +518,22 @@ SELECT g.produto, g.regiao, g.ano, CAST(g.q AS DECIMAL(28,2)) AS producao_t,
 FROM g JOIN n ON n.produto = g.produto AND n.ano = g.ano
 """
 
+CROP_MIX_EFFECT_SQL = _V + """
+, g AS (SELECT regiao, produto, ano, CAST(SUM(quantidade_t) AS DOUBLE) AS q,
+               CAST(SUM(area_colhida_ha) AS DOUBLE) AS a
+        FROM v GROUP BY regiao, produto, ano HAVING SUM(quantidade_t) IS NOT NULL AND SUM(area_colhida_ha) > 0)
+, r AS (SELECT regiao, ano, SUM(q) AS q, SUM(a) AS a FROM g GROUP BY regiao, ano)
+, n AS (SELECT ano, SUM(q) AS q, SUM(a) AS a FROM g GROUP BY ano)
+, c AS (SELECT g.ano, produto, SUM(g.q) / SUM(g.a) AS y, SUM(g.a) / ANY_VALUE(n.a) AS s
+        FROM g JOIN n ON n.ano = g.ano GROUP BY g.ano, produto)
+SELECT r.regiao, r.ano, ANY_VALUE(r.q / r.a) AS rendimento_t_ha, ANY_VALUE(n.q / n.a) AS rendimento_nacional,
+       SUM((COALESCE(g.a / r.a, 0) - c.s) * c.y) AS efeito_mix,
+       SUM(COALESCE(g.a / r.a * (g.q / g.a - c.y), 0)) AS efeito_rendimento
+FROM r JOIN n ON n.ano = r.ano JOIN c ON c.ano = r.ano
+LEFT JOIN g ON g.ano = r.ano AND g.produto = c.produto AND g.regiao IS NOT DISTINCT FROM r.regiao
+GROUP BY r.regiao, r.ano
+"""
+
 YIELD_TREND_BY_STATE_SQL = _V + f"""
 , y AS (SELECT uf, produto, ano, {_div('SUM(quantidade_t)', 'SUM(area_colhida_ha)')} AS y
         FROM v GROUP BY uf, produto, ano)

@@ -26,7 +26,7 @@ from safra.operators import cleaning, modeling, quality
 from safra.operators.star import full_view
 from safra.sources import extracts
 from safra.sources.star import Star, read_star, read_table, write_star
-from safra.workspace import pin, run_folder
+from safra.workspace import pin, run_folder, stored
 
 INGEST_COLUMNS = ("cod_municipio", "municipio", "uf", "regiao", "produto", "ano",
                   *lookups.MEASURES, "perda_area_ha", "flag_area_inconsistente")
@@ -92,8 +92,8 @@ def ingest(files: DataFrame, target: str) -> Ingested:
     Written: quarantine (unusable files and their status), the four star
     tables (replacing earlier contents), null_profile and ingest_audit.
     """
-    # Each body is parsed once; file checks and records both come from the checkpoint.
-    rows = pin(extracts.extract_rows(files))
+    # Each body is parsed once; file checks and records read their own columns of the result.
+    rows = stored(extracts.extract_rows(files), "parsed-extracts")
     checked = extracts.file_checks(rows)
     checked.where(F.col("status") != extracts.OK).write.mode("overwrite") \
         .parquet(f"{target}/quarantine.parquet")
@@ -213,9 +213,9 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
-    files = _files(spark, folder)
-    clean = pin(cleaning.clean_records(extracts.resolve_records(files)))
+    rows = stored(extracts.extract_rows(_files(spark, folder)), "parsed-extracts")
+    clean = pin(cleaning.clean_records(extracts.records_of(rows)))
     wide = pin(modeling.wide_measures(clean))
     fact = modeling.build_fact(wide, modeling.dim_municipality(wide), modeling.dim_product(wide),
                                modeling.dim_time(wide))
-    return _audit(extracts.check_files(files), clean, wide, fact)
+    return _audit(extracts.file_checks(rows), clean, wide, fact)

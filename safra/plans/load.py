@@ -28,6 +28,7 @@ from safra import schemas
 from safra.operators.analytics import annual_production, table_row_counts
 from safra.sources import staging
 from safra.sources.star import Star, read_star, read_table, write_star
+from safra.sources.star import define_star_tables as create_tables
 from safra.workspace import pin, run_folder
 
 DIMENSIONS = ("dim_municipio", "dim_produto", "dim_tempo")
@@ -130,9 +131,26 @@ def _staged(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, folder, f"stg_{t}") for t in schemas.STAR}
 
 
+def load_staged_star(spark: SparkSession, folder: str) -> Star:
+    """Load the staging tables of `folder` into a fresh star."""
+    return load_staging(_staged(spark, folder), run_folder(spark, "load")).star
+
+
 def load_star_from_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staging tables of `folder` into a fresh star; return the accepted fact rows."""
-    return load_staging(_staged(spark, folder), run_folder(spark, "load")).star.fato_producao
+    return load_staged_star(spark, folder).fato_producao
+
+
+def define_star_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the star tables, empty, in a fresh folder; list their columns beside those of `folder`."""
+    created = create_tables(spark, run_folder(spark, "definition")).tables()
+    rows = []
+    for table, df in created.items():
+        received = dict(read_table(spark, folder, table).dtypes)
+        rows += [(table, i, c, kind, schemas.WIDTHS[table].get(c), c not in schemas.NOT_NULL[table], received.get(c))
+                 for i, (c, kind) in enumerate(df.dtypes, 1)]
+    return spark.createDataFrame(rows, "tabela string, posicao int, coluna string, tipo string, largura int, "
+                                       "aceita_nulo boolean, tipo_recebido string")
 
 
 def staging_cast_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,12 +94,12 @@ RECORD_COLUMNS = ("source_file", "pos", "cod_local", "local", "variavel", "ano",
 CHECK_COLUMNS = ("file_id", "file_name", "status", "records")
 
 
-def extract_rows(files: DataFrame) -> DataFrame:
-    """Each body parsed once into file-level and record-level rows.
+ROLES = RECORD_COLUMNS[2:-1]
+
+
+def _with_status(files: DataFrame) -> DataFrame:
+    """Each file with its status, record count, parsed body and header key of each role.
 
-    Every file gets one row with pos NULL (unusable files) or 0 (usable
-    files, the header) carrying file_id, file_name, status and records; every
-    record of a usable file gets a row with pos >= 1 and its role values.
     status is 'not_json' (not an array of objects with string values),
     'empty' ([]), 'header_only', 'unresolved' (a role has no header key) or
     'ok'; records counts the elements after the header, NULL for 'not_json'.
@@ -117,23 +117,29 @@ def extract_rows(files: DataFrame) -> DataFrame:
               .when(unresolved, F.lit(UNRESOLVED))
               .otherwise(F.lit(OK)))
     records = F.when(F.col("parsed").isNotNull(), F.greatest(n - 1, F.lit(0))).cast("long")
+    return p.select(F.col("file_id").cast("long"), "file_name", status.alias("status"),
+                    records.alias("records"), "parsed", *[keys[r].alias(f"_key_{r}") for r in ROLES])
+
+
+def extract_rows(files: DataFrame) -> DataFrame:
+    """Each body parsed once into file-level and record-level rows.
+
+    Every file gets one row with pos NULL (unusable files) or 0 (usable
+    files, the header) carrying file_id, file_name, status and records; every
+    record of a usable file gets a row with pos >= 1 and its role values.
+    """
     # Records become structs inside the array, before the explode: filters
     # of later steps then refer to generated columns, and Spark cannot infer
     # conditions on the header keys and push them (with one JSON parse per
     # use) into the scan. The outer explode likewise keeps Spark from
     # inferring a size filter on the array; unusable files keep one row.
-    with_keys = p.select(
-        F.col("file_id").cast("long"), "file_name", status.alias("status"),
-        records.alias("records"), F.col("parsed"),
-        *[k.alias(f"_key_{role}") for role, k in keys.items()])
-
     def record(rec: Column, i: Column) -> Column:
-        fields = [F.try_element_at(rec, F.col(f"_key_{r}")).alias(r) for r in keys]
+        fields = [F.try_element_at(rec, F.col(f"_key_{r}")).alias(r) for r in ROLES]
         return F.struct(i.cast("long").alias("pos"), *fields,
                         F.try_element_at(rec, F.lit("V")).alias("V"))
 
     usable = F.when(F.col("status") == OK, F.transform("parsed", record))
-    exploded = with_keys.select(*CHECK_COLUMNS, F.explode_outer(usable).alias("r"))
+    exploded = _with_status(files).select(*CHECK_COLUMNS, F.explode_outer(usable).alias("r"))
     return exploded.select(*CHECK_COLUMNS, F.col("file_name").alias("source_file"), "r.*")
 
 
@@ -149,7 +155,7 @@ def records_of(rows: DataFrame) -> DataFrame:
 
 def check_files(files: DataFrame) -> DataFrame:
     """Per file: file_id, file_name, status and records (elements after the header)."""
-    return file_checks(extract_rows(files))
+    return _with_status(files).select(*CHECK_COLUMNS)
 
 
 def resolve_records(files: DataFrame) -> DataFrame:

@@ -43,3 +43,13 @@ def pin(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """`df` written as Parquet to a new folder under the shared root, and read again.
+
+    Preferred to `pin` where later steps need only some columns or rows.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -37,6 +37,7 @@ CASES = [
     ("state_share_by_year", P.STATE_SHARE_BY_YEAR_SQL),
     ("area_yield_decomposition", P.AREA_YIELD_DECOMPOSITION_SQL),
     ("region_yield_within_crop", P.REGION_YIELD_WITHIN_CROP_SQL),
+    ("crop_mix_effect", P.CROP_MIX_EFFECT_SQL),
     ("yield_trend_by_state", P.YIELD_TREND_BY_STATE_SQL),
     ("orphan_counts", P.ORPHAN_COUNTS_SQL),
     ("table_row_counts", P.TABLE_ROW_COUNTS_SQL),
