@@ -121,9 +121,11 @@ def _word_tokens(path: str) -> WordTokens:
     return WordTokens(path)
 
 
-def _pieces(path: str, capacity: int):
+def _pieces(path: str, capacity: int, id_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _word_tokens(path)
+        if tokens.tokenizer.get_vocab_size() > 256 ** id_bytes:
+            raise ValueError(f"the vocabulary does not fit ids of {id_bytes} bytes")
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
@@ -134,26 +136,26 @@ def _pieces(path: str, capacity: int):
                 piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 start = piece * capacity
                 length = np.minimum(lengths[doc] - start, capacity)
-                edges = np.concatenate([bounds[doc] + start, bounds[-1:]]).astype(np.int32) * 4
+                edges = np.concatenate([bounds[doc] + start, bounds[-1:]]).astype(np.int32) * id_bytes
                 yield pa.record_batch({
                     "doc_id": part.column("doc_id").take(pa.array(doc)),
                     "piece": piece.astype(np.int32), "start": start, "length": length,
                     "ids": pa.Array.from_buffers(pa.binary(), len(doc), [
-                        None, pa.py_buffer(edges), pa.py_buffer(ids.astype("<u4"))])})
+                        None, pa.py_buffer(edges), pa.py_buffer(ids.astype(f"<u{id_bytes}"))])})
         # The worker lives on while the executor runs other stages.
         tokens.forget()
         pa.default_memory_pool().release_unused()
     return run
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_bytes: int = 4) -> DataFrame:
     """(doc_id, piece, start, length, ids): the tokens of `docs` (doc_id, text), cut at `capacity`.
 
     `tokenizer` is the path of a tokenizers file that every executor can read.
-    ids holds little-endian unsigned 32-bit integers.
+    ids holds little-endian unsigned integers of `id_bytes` (2 or 4) bytes each.
     """
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .mapInArrow(_pieces(tokenizer, capacity), "doc_id long, piece int, start long, length long, ids binary")
+        .mapInArrow(_pieces(tokenizer, capacity, id_bytes), "doc_id long, piece int, start long, length long, ids binary")
 
 
 def fullest(left: dict[int, int], space: int) -> list[int]:
@@ -231,13 +233,14 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, key: tuple[str, ...] = (
         .drop("_at", "from", "to", "uses", "sequence", "begin")
 
 
-def training_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
+def training_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_bytes: int = 4) -> DataFrame:
     """One row for each packed sequence: sequence_id, doc_ids, and ids in their order.
 
     A sequence has at most `capacity` pieces, so gathering one is bounded. A document
-    that `docs` repeats is packed as often as it is there.
+    that `docs` repeats is packed as often as it is there. The ids move twice between
+    executors, so `id_bytes` of 2 halves that for vocabularies of up to 65,536 tokens.
     """
-    pieces = saved(token_pieces(docs, tokenizer, capacity).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = saved(token_pieces(docs, tokenizer, capacity, id_bytes).withColumn("row", F.monotonically_increasing_id()), "pieces")
     places = packed(pieces.select("row", "length"), capacity, ("row",)).drop("length")
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return pieces.join(places, "row").groupBy("sequence_id").agg(parts.alias("parts")) \

@@ -63,6 +63,9 @@ def test_repeated_documents_are_packed_as_often_as_they_are_there(docs, no_docs)
     assert all(len(r["ids"]) <= 4 * 256 for r in sequences)
     assert sum(len(r["ids"]) for r in sequences) == sum(len(ids) * n for ids, n in wanted.items())
     assert sum(len(r["doc_ids"]) for r in sequences) == sum(wanted.values())
+    short = packing.training_sequences(twice, TOKENIZER, 256, id_bytes=2).collect()
+    assert sorted(x for r in short for x in memoryview(bytes(r["ids"])).cast("H")) \
+        == sorted(x for r in sequences for x in memoryview(bytes(r["ids"])).cast("I"))
     assert packing.training_sequences(no_docs, TOKENIZER).count() == 0
 
 
