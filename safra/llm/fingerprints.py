@@ -1,8 +1,9 @@
 """Fingerprints that stay alike under small edits: order min-hash signatures.
 
-A text's k-mers are its runs of `KMER_WORDS` words. They are ordered by hash, and
-equal ones by their occurrence in the text, so that each repetition counts. The
-hash's first bits deal them to `BANDS` bands; of each band the smallest `KEPT` k-mers,
+A text's k-mers are its runs of `KMER_WORDS` words. Equal ones are numbered by their
+occurrence in the text, and k-mer and number are hashed together, so that each repetition
+counts like a k-mer of its own. The hash's first bits deal them to `BANDS` bands; of
+each band the smallest `KEPT` k-mers,
 put back in the order of the text, are hashed as one tuple. Changing or moving
 a part of a text thus changes only those bands whose smallest k-mers lie there
 or change their order, so the share of equal bands follows the edit distance.
@@ -29,8 +30,8 @@ def fingerprint(text: Column) -> Column:
     bare = F.btrim(F.coalesce(text, F.lit("")), F.lit(spaces))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
     return _with(F.transform(words, lambda w: F.xxhash64(w)),
-                 lambda hashes: _with(F.sort_array(_kmers(hashes)),
-                                      lambda ordered: _with(_smallest(ordered), _tuples)))
+                 lambda hashes: _with(F.sort_array(_kmers(hashes)), lambda ordered: _with(
+                     _numbered(ordered), lambda numbered: _with(_smallest(numbered), _tuples))))
 
 
 def _with(value: Column, use) -> Column:
@@ -47,6 +48,28 @@ def _kmers(hashes: Column) -> Column:
                        .bitwiseAND(F.lit(~mask)).bitwiseOR(i.cast("long").bitwiseAND(F.lit(mask))))
 
 
+def _numbered(ordered: Column) -> Column:
+    """The k-mers in order, each after the first of its equals hashed anew with its occurrence."""
+    mask = F.lit((1 << PLACE_BITS) - 1)
+
+    def repeats(kmers: Column, kmer: Column, i: Column) -> Column:
+        return (i > 0) & (F.shiftright(F.get(kmers, i - 1), PLACE_BITS) == F.shiftright(kmer, PLACE_BITS))
+
+    def hashed(later: Column, opens: Column) -> Column:
+        """`later` has the repetitions, `opens` the places in it where another k-mer begins."""
+        return F.flatten(F.transform(opens, lambda at, nth: F.transform(
+            F.slice(later, at + 1, F.coalesce(F.get(opens, nth + 1), F.size(later)) - at),
+            lambda kmer, i: F.xxhash64(F.shiftright(kmer, PLACE_BITS), i + 1)
+            .bitwiseAND(F.bitwise_not(mask)).bitwiseOR(kmer.bitwiseAND(mask)))))
+
+    def merged(later: Column) -> Column:
+        opens = F.array_compact(F.transform(later, lambda kmer, i: F.when(~repeats(later, kmer, i), i)))
+        firsts = F.filter(ordered, lambda kmer, i: ~repeats(ordered, kmer, i))
+        return F.when(F.size(later) == 0, ordered).otherwise(
+            F.sort_array(F.concat(firsts, _with(opens, lambda at: hashed(later, at)))))
+    return _with(F.filter(ordered, lambda kmer, i: repeats(ordered, kmer, i)), merged)
+
+
 def _band(kmer: Column) -> Column:
     return F.shiftrightunsigned(kmer, 64 - (BANDS - 1).bit_length())
 

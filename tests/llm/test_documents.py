@@ -117,6 +117,16 @@ def test_fingerprints_follow_edits(spark):
     assert near["moved"] < near["edited"]  # the order of k-mers counts, not only which there are
 
 
+def test_fingerprints_count_repetitions(spark):
+    words = " ".join(f"w{i}" for i in range(400))
+    rows = [(2, 20), (20, 20), (20, 21), (1, 2)]
+    df = spark.createDataFrame([(i, " ".join([words] * a), " ".join([words] * b)) for i, (a, b) in enumerate(rows)],
+                               "i int, a string, b string")
+    near = dict(map(tuple, df.select("i", fingerprints.likeness(
+        fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b")))).collect()))
+    assert near[1] == 1 and near[0] < 0.2 and near[3] < 0.6 < near[2]
+
+
 def test_language_of_held_out_texts(spark, docs, no_docs):
     vowels = {"aa": "aeiou bcd", "zz": "xyz qwk"}  # made-up languages
     from tests.llm.conftest import sentence
