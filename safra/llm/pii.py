@@ -4,9 +4,11 @@ Emails, IP addresses, card and phone numbers are found by their formats first.
 They are the seeds of a bootstrap. A pattern is the word in front of an identifier;
 an instance is a token of at least `LEAST_CHARS` characters with a digit or an ``@``.
 Patterns and instances form a graph: a pattern is as sure of a kind as its instances
-are on average, an instance as sure as its patterns together. After `ROUNDS`
-rounds, instances of patterns with enough different seeds are personal data too,
-wherever such a pattern announces them, even if no format fits.
+are on average, an instance as sure as the other patterns that announce it are together.
+Only patterns that are right at least half of the time speak for an instance; many
+weak ones would otherwise make any frequent number sure. Instances that are sure enough
+count like seeds in the next round, so that words without any seed become patterns too.
+After `ROUNDS` rounds, what a sure pattern announces is personal data, even if no format fits.
 
 Results for odd rows: a null text counts as empty and has no spans; repeated rows
 stay, each with its spans. Positions count code points; ends are exclusive.
@@ -23,6 +25,7 @@ KINDS = ("email", "ip", "card", "phone")
 LEAST_CHARS = 6
 LEAST_SEEDS = 5
 LEAST_CONFIDENCE = 0.7
+LEAST_VOTE = 0.5
 ROUNDS = 3
 
 _LOCAL, _LABEL = "A-Za-z0-9._%+-", "A-Za-z0-9-"
@@ -93,22 +96,27 @@ def _announced(text: Column, spans: Column) -> Column:
 def confident_patterns(announced: DataFrame) -> DataFrame:
     """Patterns (word, kind) that are sure enough, from `announced` (word, value, kind)."""
     edges = saved(announced.where("word <> ''").groupBy("word", "value").agg(F.min("kind").alias("seed")), "edges")
-    patterns = edges.groupBy("word").agg(F.count(F.lit(1)).alias("instances"))
-    kinds = edges.where("seed is not null").groupBy("word", F.col("seed").alias("kind")) \
-        .agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    sure = kinds.join(patterns, "word").select("word", "kind", "instances", "seeds",
-                                               (F.col("seeds") / F.col("instances")).alias("confidence"))
+    words = edges.groupBy("word").agg(F.count(F.lit(1)).alias("instances"))
+    seeds = saved(edges.where("seed is not null").groupBy("word", F.col("seed").alias("kind"))
+                  .agg(F.count(F.lit(1)).alias("seeds")).join(words, "word"), "seeds")
+    others = edges.where("seed is null").select("word", "value")
+    sure = seeds.where(F.col("seeds") >= LEAST_SEEDS) \
+        .select("word", "kind", (F.col("seeds") / F.col("instances")).alias("confidence"))
     for _ in range(ROUNDS):
-        sure = saved(sure, "patterns")
-        instances = edges.where("seed is null").join(sure, "word").groupBy("value", "kind") \
-            .agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))).alias("belief"))
-        learned = edges.where("seed is null").join(instances, "value").groupBy("word", "kind") \
-            .agg(F.sum("belief").alias("belief"))
-        sure = sure.join(learned, ["word", "kind"], "left").select(
-            "word", "kind", "instances", "seeds",
-            ((F.col("seeds") + F.coalesce("belief", F.lit(0.0))) / F.col("instances")).alias("confidence"))
-    # Most of what a pattern announces has to be a seed: belief alone never makes a pattern.
-    return sure.where((F.col("confidence") >= LEAST_CONFIDENCE) & (2 * F.col("seeds") >= F.col("instances"))) \
+        votes = saved(others.join(sure.where(F.col("confidence") >= LEAST_VOTE), "word").select(
+            "word", "value", "kind", F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9))).alias("doubt")), "votes")
+        instances = votes.groupBy("value", "kind").agg(F.sum("doubt").alias("all_doubt"))
+        # A pattern's own vote is taken out again: it is no evidence for itself.
+        belief = 1 - F.exp(F.least(F.col("all_doubt") - F.coalesce("doubt", F.lit(0.0)), F.lit(0.0)))
+        learned = others.join(instances, "value").join(votes, ["word", "value", "kind"], "left") \
+            .withColumn("belief", belief).groupBy("word", "kind").agg(
+                F.sum("belief").alias("belief"), F.count_if(F.col("belief") >= LEAST_CONFIDENCE).alias("found"))
+        known = F.coalesce("seeds", F.lit(0))
+        sure = saved(seeds.drop("instances").join(learned, ["word", "kind"], "full")
+                     .where(known + F.coalesce("found", F.lit(0)) >= LEAST_SEEDS).join(words, "word")
+                     .select("word", "kind", ((known + F.coalesce("belief", F.lit(0.0))) / F.col("instances"))
+                             .alias("confidence")), "patterns")
+    return sure.where(F.col("confidence") >= LEAST_CONFIDENCE) \
         .groupBy("word").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
 
 

@@ -180,3 +180,15 @@ def test_personal_data_by_format_and_by_pattern(spark, docs, texts, no_docs):
     assert clean[22] == "[phone], [card]" and clean[25] is None
     assert pii.redact_documents(docs).count() == len(texts) + 1
     assert pii.personal_data(no_docs).count() == 0
+
+
+def test_patterns_learn_from_each_other(spark):
+    # Invented numbers. "ring" has mostly seeds, "dial" fewer, "buzz" none; "item" announces other numbers.
+    local = [f"0301234{i:03}" for i in range(20)]
+    rows = [f"ring +4930{i:07}" for i in range(30)] + [f"dial +4940{i:07}" for i in range(8)]
+    rows += [f"{word} {n}" for word in ("ring", "dial", "buzz") for n in local[:12]]
+    rows += ["dial 0309999001", "buzz 0309999002", "item 0309999003", *[f"item {i}00000" for i in range(10, 30)]]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {rows[r["doc_id"]] for r in pii.personal_data(df).where("size(spans) > 0").collect()}
+    assert {"dial 0309999001", "buzz 0309999002"} <= found
+    assert found == {r for r in rows if not r.startswith("item")}
