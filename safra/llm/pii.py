@@ -2,7 +2,8 @@
 
 Emails, IP addresses, card and phone numbers are found by their formats first.
 They are the seeds of a bootstrap. A pattern is the word in front of an identifier;
-an instance is a token of at least `LEAST_CHARS` characters with a digit or an ``@``.
+an instance has at least `LEAST_CHARS` characters and is a token with a digit or an ``@``,
+or groups of digits joined by single spaces, dots, hyphens, slashes or brackets.
 Patterns and instances form a graph: a pattern is as sure of a kind as its instances
 are on average, an instance as sure as the other patterns that announce it are together.
 Only patterns that are right at least half of the time speak for an instance; many
@@ -37,7 +38,10 @@ FORMATS = {
     "card": r"[0-9](?:[0-9\x20-](?<=[0-9]|[0-9][\x20-]))+(?<=[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_CANDIDATE = rf"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S{{{LEAST_CHARS},}}+"
+_JOINT = r"(?:[\x20./-]|[\x20.-]?\(|\)[\x20./-]?)"
+_DIGITS = rf"[0-9]++(?={_JOINT}[0-9]|[^\s\p{{L}}0-9@]*+(?!\S))"
+_CANDIDATE = (rf"(?<!\S)(?:(?=[+(0-9)\x20./-]{{{LEAST_CHARS}}})[+(]{{0,2}}+{_DIGITS}(?:{_JOINT}{_DIGITS})*+\)?+"
+              rf"|(?=[^\s0-9@]*+[0-9@])\S{{{LEAST_CHARS},}}+)")
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -87,8 +91,16 @@ def _announced(text: Column, spans: Column) -> Column:
         before = F.substring(text, F.greatest(start - 39, F.lit(1)).cast("int"), F.least(start, F.lit(40)).cast("int"))
         return F.lower(F.regexp_extract(before, r"(\p{L}[\p{L}-]*+)[^\p{L}]{0,3}\z", 1))
     seeds = F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["value"], word(s["start"]).alias("word"), s["kind"]))
-    others = F.filter(_matches(text, _CANDIDATE), lambda m: ~F.exists(
-        spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
+
+    def up_to_seed(m: Column) -> Column:
+        """The candidate, or its groups of digits in front of the first seed in it; null if a seed cuts a token."""
+        seed = F.array_min(F.transform(F.filter(
+            spans, lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])), lambda s: s["start"]))
+        end = F.when(seed.isNull(), m["end"]).when(F.substring(text, seed.cast("int"), F.lit(1)) == " ", seed - 1)
+        return F.struct(m["start"].alias("start"), end.alias("end"), F.substring(
+            m["value"], F.lit(1), (end - m["start"]).cast("int")).alias("value"))
+    others = F.filter(F.transform(_matches(text, _CANDIDATE), up_to_seed),
+                      lambda m: m["end"] - m["start"] >= LEAST_CHARS)
     return F.when(text.rlike("[0-9@]"), F.concat(seeds, F.transform(others, lambda m: F.struct(
         m["start"], m["end"], m["value"], word(m["start"]).alias("word"), F.lit(None).cast("int").alias("kind")))))
 

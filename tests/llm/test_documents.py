@@ -192,3 +192,15 @@ def test_patterns_learn_from_each_other(spark):
     found = {rows[r["doc_id"]] for r in pii.personal_data(df).where("size(spans) > 0").collect()}
     assert {"dial 0309999001", "buzz 0309999002"} <= found
     assert found == {r for r in rows if not r.startswith("item")}
+
+
+def test_numbers_in_groups_are_found(spark):
+    # Invented numbers.
+    groups = ["(030) 1234 567", "030 12345678", "030-123.45 67", "030/1234567", "1234567"]
+    rows = [f"phone +4930{i:07}" for i in range(30)] + [f"phone {g}, thanks" for g in groups]
+    rows += ["phone 1234567 10.0.0.1", "phone 12 34th", "phone 030 1234567 8th"]
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: [rows[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"]]
+             for r in pii.personal_data(df).collect()}
+    assert [found[30 + i] for i in range(len(groups))] == [[g] for g in groups]
+    assert [found[i] for i in (35, 36, 37)] == [["1234567", "10.0.0.1"], [], ["030 1234567"]]
