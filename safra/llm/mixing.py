@@ -80,36 +80,50 @@ def block_quotas(shards: DataFrame, block: int) -> DataFrame:
         .withColumn("blocks", (F.col("_sure") + F.coalesce("_won", F.lit(0))).cast("long")).drop("_sure", "_won")
 
 
-def mixed(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-          seed: int = 0) -> DataFrame:
-    """(doc_id, size, source_size, target, taken) for each row of `docs` (doc_id, source, text).
+def _measured(docs: DataFrame, *more: Column) -> DataFrame:
+    """What dealing needs of each row; _text, a hash, tells rows without a doc_id apart."""
+    return docs.select("doc_id", "source",
+                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                       F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("_text"), *more)
 
-    `taken` counts the words that the mix takes of a document, twice where it is
-    taken twice, and never exceeds `most` times its size.
-    """
-    sizes = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                              .cast("long").alias("size")), "sizes")
+
+def _taken(rows: DataFrame, sizes: DataFrame, weights: tuple[int, ...], share: float, most: float,
+           seed: int) -> DataFrame:
+    """Add source_size, target and taken to `rows`: those of `sizes`, which may carry more columns."""
     targets = saved(source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")),
                                    weights, share, most), "targets") \
         .withColumn("_source", F.xxhash64("source", F.col("source").isNull()))
-    shard = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("source_size") / SHARD_WORDS))
-    dealt = sizes.withColumn("_source", F.xxhash64("source", F.col("source").isNull())) \
-        .join(targets.drop("source"), "_source") \
-        .withColumn("_shard", F.when(F.col("source_size") > 0, shard).otherwise(0))
-    shards = dealt.groupBy("_source", "_shard").agg(
+    shard = F.pmod(F.xxhash64("doc_id", F.lit(seed), "_text"), F.ceil(F.col("source_size") / SHARD_WORDS))
+
+    def dealt(some: DataFrame) -> DataFrame:
+        return some.withColumn("_source", F.xxhash64("source", F.col("source").isNull())) \
+            .join(targets.drop("source"), "_source") \
+            .withColumn("_shard", F.when(F.col("source_size") > 0, shard).otherwise(0))
+    shards = dealt(sizes).groupBy("_source", "_shard").agg(
         F.sum("size").alias("_words"), F.first("source_size").alias("_of"), F.first("target").alias("_target")) \
         .where("_words > 0").withColumn("target", F.col("_target") * F.col("_words") / F.col("_of"))
     quotas = block_quotas(saved(shards, "shards"), BLOCK_WORDS).select(
         "_source", "_shard", "_words",
         F.least(F.col("blocks") * BLOCK_WORDS, F.floor(most * F.col("_words"))).alias("_quota"))
-    before = Window.partitionBy("_source", "_shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size") \
+    before = Window.partitionBy("_source", "_shard") \
+        .orderBy(F.xxhash64("doc_id", F.lit(seed + 1), "_text"), "doc_id", "size") \
         .rowsBetween(Window.unboundedPreceding, -1)
     passes = F.floor(F.col("_quota") / F.col("_words"))
     rest = F.least(F.greatest(F.col("_quota") % F.col("_words") - F.col("_start"), F.lit(0)), F.col("size"))
-    return dealt.withColumn("_start", F.coalesce(F.sum("size").over(before), F.lit(0))) \
+    return dealt(rows).withColumn("_start", F.coalesce(F.sum("size").over(before), F.lit(0))) \
         .join(quotas, ["_source", "_shard"], "left") \
-        .select("doc_id", "size", "source_size", "target",
-                F.coalesce(passes * F.col("size") + rest, F.lit(0)).cast("long").alias("taken"))
+        .withColumn("taken", F.coalesce(passes * F.col("size") + rest, F.lit(0)).cast("long"))
+
+
+def mixed(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+          seed: int = 0) -> DataFrame:
+    """(doc_id, size, source_size, target, taken) for each row of `docs` (doc_id, source, text).
+
+    `taken` counts the words that the mix takes of a document, twice where it is
+    taken twice, and never exceeds `most` times its size.
+    """
+    sizes = saved(_measured(docs), "sizes")
+    return _taken(sizes, sizes, weights, share, most, seed).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
@@ -117,11 +131,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
     """The documents of the mix, each as often as it is taken.
 
     A document that the mix takes in part is there if at least half of it is taken.
+    Rows are dealt whole, so that a null or repeated doc_id makes no difference.
     """
-    times = mixed(docs, weights, share, most, seed).where("size > 0") \
-        .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).distinct()
-    return docs.join(times, "doc_id").where("_times > 0") \
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).drop("_times", "_copy")
+    rows = _measured(docs, F.struct(*[F.col(c) for c in docs.columns]).alias("_row"))
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    return _taken(rows, saved(_measured(docs), "sizes"), weights, share, most, seed).where("size > 0") \
+        .withColumn("_times", times).where("_times > 0") \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

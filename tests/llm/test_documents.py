@@ -204,3 +204,12 @@ def test_numbers_in_groups_are_found(spark):
              for r in pii.personal_data(df).collect()}
     assert [found[30 + i] for i in range(len(groups))] == [[g] for g in groups]
     assert [found[i] for i in (35, 36, 37)] == [["1234567", "10.0.0.1"], [], ["030 1234567"]]
+
+
+def test_mix_keeps_documents_without_or_with_repeated_ids(spark):
+    rows = [(None if i % 2 else i % 10, f"{i} " + "word " * 50, "s", "x") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size string")
+    got = mixing.mix(docs, share=1.0)
+    assert got.columns == docs.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
+    assert all(n == 2 for n in Counter(map(tuple, mixing.mix(docs, share=2.0).collect())).values())
