@@ -132,22 +132,36 @@ def confident_patterns(announced: DataFrame) -> DataFrame:
         .groupBy("word").agg(F.max_by("kind", F.struct("confidence", "kind")).alias("kind"))
 
 
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def _same_text() -> Column:
+    """Joins rows by doc_id, which may be null or repeated, and the text's hash."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, by_format, spans) for each row of `docs` (doc_id, text).
 
     by_format has the spans whose format fits; spans has these and those that
     patterns found. Both hold (start, kind, end) in order, kind being a place in `KINDS`.
     """
+    return _spans(docs).drop("_text")
+
+
+def _spans(docs: DataFrame) -> DataFrame:
+    """`personal_data` with the hash of each text as _text."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = saved(docs.select("doc_id", text.alias("text")).withColumn("found", by_format(F.col("text")))
-                  .select("doc_id", F.xxhash64("text").alias("_text"), "found",
+                  .select("doc_id", _text_hash().alias("_text"), "found",
                           _announced(F.col("text"), F.col("found")).alias("announced")), "spans")
     each = found.select("doc_id", "_text", F.explode("announced").alias("at")).select("doc_id", "_text", "at.*")
     more = each.where("kind is null").drop("kind").join(confident_patterns(each), "word") \
-        .groupBy("doc_id", "_text").agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
+        .groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash")).agg(F.collect_set(F.struct("start", "kind", "end")).alias("more"))
     bare = F.transform("found", lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    return found.withColumn("by_format", bare).join(more, ["doc_id", "_text"], "left").select(
-        "doc_id", "by_format", F.when(F.col("more").isNull(), F.col("by_format"))
+    return found.withColumn("by_format", bare).join(more, _same_text(), "left").select(
+        "doc_id", "_text", "by_format", F.when(F.col("more").isNull(), F.col("by_format"))
         .otherwise(F.array_sort(F.concat("by_format", "more"))).alias("spans"))
 
 
@@ -165,9 +179,10 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """`docs` with personal data in `text` replaced; n_chars, where there is one, counts the new text."""
-    spans = personal_data(docs).where(F.size("spans") > 0).groupBy("doc_id").agg(F.first("spans").alias("_spans"))
+    spans = _spans(docs).where(F.size("spans") > 0) \
+        .groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash")).agg(F.first("spans").alias("_spans"))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_spans")))
-    out = docs.join(spans, "doc_id", "left").withColumn("text", text)
+    out = docs.withColumn("_text", _text_hash()).join(spans, _same_text(), "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
                              .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))

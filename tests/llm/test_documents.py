@@ -213,3 +213,14 @@ def test_mix_keeps_documents_without_or_with_repeated_ids(spark):
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)
     assert all(n == 2 for n in Counter(map(tuple, mixing.mix(docs, share=2.0).collect())).values())
+
+
+def test_redaction_without_or_with_repeated_ids(spark):
+    # Invented addresses.
+    rows = [(None, "from a@mail.example.com"), (None, "now b.c@mail.example.com here"), (None, "clean text"),
+            (1, "x@mail.example.com wrote"), (1, "they wrote to y@mail.example.com"), (1, "a clean text of some length")]
+    rows += [(i, f"write to handle u{i}@mail.example.com") for i in range(10, 30)] + [(None, "handle nobody-77-home")]
+    clean = [r["text"] for r in pii.redact_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(clean) == sorted(["from [email]", "now [email] here", "clean text", "[email] wrote",
+                                    "they wrote to [email]", "a clean text of some length", "handle [email]",
+                                    *["write to handle [email]"] * 20])
