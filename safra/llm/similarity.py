@@ -69,10 +69,10 @@ def _first_seen(nodes: np.ndarray, sizes: np.ndarray, seen: set[int]) -> np.ndar
 
 
 def _set_sizes(size: int):
-    """Rows (doc_id, n, node), and rows (token, n) of shingles that many documents of a batch hold."""
+    """Rows (doc_id, key, n, node), and rows (token, n) of shingles that many documents of a batch hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id")
+            ids, keys = batch.column("doc_id"), batch.column("key")
             seen: set[int] = set()
             tokens = []
             for chunk in chunks(batch.column("text")):
@@ -81,13 +81,15 @@ def _set_sizes(size: int):
                 new = np.zeros(chunk.rows, bool)
                 new[_first_seen(nodes, sizes, seen)] = True
                 tokens.append(found[np.repeat(new, sizes)])
-                yield pa.record_batch({"doc_id": ids.slice(chunk.first, chunk.rows), "n": sizes,
-                                       "node": nodes, "token": pa.nulls(chunk.rows, pa.int64())})
+                yield pa.record_batch({"doc_id": ids.slice(chunk.first, chunk.rows),
+                                       "key": keys.slice(chunk.first, chunk.rows), "n": sizes, "node": nodes,
+                                       "token": pa.nulls(chunk.rows, pa.int64())})
             held = np.sort(np.concatenate(tokens)) if tokens else np.zeros(0, np.uint64)
             often = held[COMMON_IN_BATCH - 1:][held[COMMON_IN_BATCH - 1:]
                                                == held[:max(len(held) - COMMON_IN_BATCH + 1, 0)]]
             common, counts = np.unique(often, return_counts=True)
             yield pa.record_batch({"doc_id": pa.nulls(len(common), pa.int64()),
+                                   "key": pa.nulls(len(common), pa.int64()),
                                    "n": counts + COMMON_IN_BATCH - 1,
                                    "node": pa.nulls(len(common), pa.int64()),
                                    "token": common.view(np.int64)})
@@ -128,17 +130,19 @@ def _prefixes(size: int, percent: int, common: np.ndarray):
 
 
 def _wanted_sets(size: int, bits: np.ndarray):
-    """(node, shingles) of the documents whose doc_id has its bit set."""
+    """(node, shingles, named) of the documents whose key has its bit set; named ones have a doc_id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False) & (WANTED_BITS - 1)
+            at = batch.column("key").to_numpy(zero_copy_only=False) & (WANTED_BITS - 1)
             wanted = (bits[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1
+            named = batch.column("doc_id").is_valid().filter(pa.array(wanted))
             for chunk in chunks(batch.column("text").filter(pa.array(wanted))):
                 found, bounds = shingles(chunk, size)
                 yield pa.record_batch({
                     "node": _node(found, bounds),
                     "shingles": pa.array([found[lo:hi].tobytes() for lo, hi in zip(bounds[:-1], bounds[1:])],
-                                         pa.binary())})
+                                         pa.binary()),
+                    "named": named.slice(chunk.first, chunk.rows)})
     return run
 
 
@@ -170,12 +174,14 @@ def _links(percent: int):
 def _compared(docs: DataFrame, documents: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The rows of `pairs` (a, b) that link, by their whole sets, read from one document for each."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    words = documents.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")) \
-        .groupBy(F.expr(f"shiftright(doc_id & {WANTED_BITS - 1}, 6)").alias("word")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(doc_id & 63 as int))")).alias("bits")).toPandas()
+    words = documents.join(nodes, "node").groupBy("node").agg(F.min("key").alias("key")) \
+        .groupBy(F.expr(f"shiftright(key & {WANTED_BITS - 1}, 6)").alias("word")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toPandas()
     bits = np.zeros(WANTED_BITS >> 6, np.uint64)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    sets = saved(docs.mapInArrow(_wanted_sets(size, bits), "node long, shingles binary"), "sets")
+    read = saved(docs.mapInArrow(_wanted_sets(size, bits), "node long, shingles binary, named boolean"), "sets")
+    # Equal texts without a doc_id share a key, so all of them have been read.
+    sets = read.where("named").unionByName(read.where("not named").dropDuplicates(["node"])).drop("named")
     return pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "left"}), "a") \
         .join(sets.withColumnsRenamed({"node": "b", "shingles": "right"}), "b") \
         .select("a", "b", "left", "right").mapInArrow(_links(percent), "a long, b long").distinct()
@@ -202,11 +208,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     the shingles of either are in both. component_id is the smallest doc_id that
     is reachable by links, the document's own if it has none.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    seen = saved(docs.mapInArrow(_set_sizes(size), "doc_id long, n long, node long, token long"), "sets")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
+        .withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    seen = saved(docs.mapInArrow(_set_sizes(size), "doc_id long, key long, n long, node long, token long"), "sets")
     common = seen.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")) \
         .orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).orderBy("n", "token").select("token").toPandas()
-    documents = seen.where("token is null").select("doc_id", "n", "node")
+    documents = seen.where("token is null").select("doc_id", "key", "n", "node")
 
     found = docs.mapInArrow(_prefixes(size, percent, common["token"].to_numpy(np.int64)),
                             "token long, node long, n int, place int").repartition("token")

@@ -224,3 +224,13 @@ def test_redaction_without_or_with_repeated_ids(spark):
     assert sorted(clean) == sorted(["from [email]", "now [email] here", "clean text", "[email] wrote",
                                     "they wrote to [email]", "a clean text of some length", "handle [email]",
                                     *["write to handle [email]"] * 20])
+
+
+def test_near_duplicates_without_ids(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words)), (None, " ".join([*words[:-1], "changed"])), (None, " ".join(words)),
+            (7, " ".join(["new", *words[1:]])), (8, "another text of a few words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["component_id"] for r in similarity.near_duplicates(docs).collect()) == [7, 7, 7, 7, 8]
+    assert similarity.drop_near_duplicates(docs).count() == len(rows)
+    assert similarity.drop_near_duplicates(docs.where("doc_id is null")).count() == 3
