@@ -38,6 +38,10 @@ REMEMBERED = 1 << 18
 LAST = 0x10000
 NEVER = 1 << 62
 
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Most words: letters, then marks, which the splitter separates from them.
+_PLAIN = re.compile(rf"([{_LETTERS}]+)([!-&(-/:;=-@\[-`{{-~]*)")
+
 
 class PrefixEncoder:
     """Encodes words by the unique last token of each prefix."""
@@ -59,6 +63,10 @@ class PrefixEncoder:
         self.between = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         if self.split("a b") != self.split("a") + self.split("b"):
             raise ValueError("words of this tokenizer span white space")
+        # How the splitter writes each letter, if it lower-cases letters and keeps them together.
+        written = {ord(x): self.split(x)[0] for x in map(chr, range(256)) if re.fullmatch(f"[{_LETTERS}]", x)}
+        every = "".join(map(chr, written))
+        self.written = written if self.split(every + ".,") == [every.translate(written), ".,"] else None
 
         size = max(self.vocabulary.values()) + 1
         self.rank, self.left, self.right = [-1] * size, [0] * size, [0] * size
@@ -136,6 +144,9 @@ class PrefixEncoder:
 
     def encode_word(self, word: str) -> bytes:
         """Ids of a run of text without white space, as little-endian unsigned 32-bit integers."""
+        if self.written and (plain := _PLAIN.fullmatch(word)):
+            letters = self.piece_ids(plain[1].translate(self.written))
+            return letters + self.piece_ids(plain[2]) if plain[2] else letters
         parts = self.between.split(word) if self.between else [word]
         return b"".join(self.added.get(part) or b"".join(map(self.piece_ids, self.split(part))) for part in parts if part)
 
