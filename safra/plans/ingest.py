@@ -44,7 +44,8 @@ class Ingested:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "extract_files")
+    # One Parquet row group may hold many files: deal them out anew before they are parsed.
+    return read_table(spark, folder, "extract_files").hint("rebalance")
 
 
 def _audit(files_checked: DataFrame, clean: DataFrame, wide: DataFrame,

@@ -7,7 +7,8 @@ and is only known from the labels, so roles are resolved per file from its
 own header before the records are exploded.
 
 Extracts arrive either as a table (``file_id, file_name, fetched_at, body``)
-or as a folder of ``*.json`` files; both become the same DataFrame.
+or as a folder of ``*.json`` files; both become the same DataFrame. An object
+that repeats a key counts with the key's first value.
 """
 
 from __future__ import annotations
@@ -17,10 +18,22 @@ from pyspark.sql import functions as F
 
 from safra import lookups
 from safra.functions.text import trim_unicode
+from safra.operators.ordered import dense_index
 
 ARRAY_OF_RECORDS = "array<map<string,string>>"
-# The type of {"body": array of objects whose values are all text}.
-TEXT_RECORDS = r"\AOBJECT<body: ARRAY<(?:VOID|OBJECT<(?:[^:<>]+: STRING(?:, )?)*+>)>>\z"
+
+# A JSON array of objects whose values are all text. Repetitions are possessive,
+# so that a file's size does not matter to the pattern.
+_SPACE = r"[ \t\n\r]*+"
+_TEXT = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4})[^"\\\x00-\x1f]*+)*+"'
+
+
+def _listed(item: str) -> str:
+    return f"(?:{item}{_SPACE}(?:,{_SPACE}{item}{_SPACE})*+)?+"
+
+
+_PAIR = f"{_TEXT}{_SPACE}:{_SPACE}{_TEXT}"
+TEXT_RECORDS = rf"\A\[{_SPACE}" + _listed(rf"\{{{_SPACE}{_listed(_PAIR)}\}}") + r"\]\z"
 
 OK = "ok"
 NOT_JSON = "not_json"
@@ -32,26 +45,24 @@ UNRESOLVED = "unresolved"
 def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.json`` file of `folder` as one row: file_id, file_name, fetched_at, body.
 
-    file_id is a hash of the name; fetched_at is the file's modification time.
+    Empty files are rows too. fetched_at is the file's modification time; file_id
+    numbers the files by name, in code-point order, from 1.
     """
-    raw = spark.read.option("wholetext", True).option("pathGlobFilter", "*.json") \
-        .text(folder).select("value", "_metadata.file_name", "_metadata.file_modification_time")
-    return raw.select(F.xxhash64("file_name").alias("file_id"), F.col("file_name"),
-                      F.col("file_modification_time").alias("fetched_at"),
-                      F.col("value").alias("body"))
-
+    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder) \
+        .select("_metadata.file_name", "modificationTime", "content")
+    ids = dense_index(raw.select("file_name"), [F.col("file_name").asc()], "file_id")
+    return raw.join(ids, "file_name") \
+        .select("file_id", "file_name", F.col("modificationTime").alias("fetched_at"),
+                F.col("content").cast("string").alias("body"))
 
-def spread(files: DataFrame) -> DataFrame:
-    """Files spread over at least one task per core.
 
-    A small extract table is often one Parquet row group, which Spark reads in
-    a single task; parsing is per file, so the files are spread first. Large
-    tables already arrive in many splits and are left as they are.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores)
-    return files
+def scan_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of read_extract_folder with status and records; fails when none is usable."""
+    files = read_extract_folder(spark, folder)
+    scanned = _with_status(files).select("file_id", "file_name", "fetched_at", "body", "status", "records")
+    if scanned.where(F.col("status") == OK).isEmpty():  # stops at the first usable file
+        raise ValueError(f"no usable extract file in {folder}")
+    return scanned
 
 
 def parse_bodies(files: DataFrame) -> DataFrame:
@@ -61,11 +72,7 @@ def parse_bodies(files: DataFrame) -> DataFrame:
     below this projection and parse the body once for every use.
     """
     body = trim_unicode("body")
-    # Text after the array is only an error inside a larger document.
-    shape = F.schema_of_variant(F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))))
-    parsed = F.when(shape.rlike(TEXT_RECORDS), F.from_json(body, ARRAY_OF_RECORDS))
-    unusable = F.exists(parsed, lambda e: e.isNull() | F.exists(F.map_values(e), lambda v: v.isNull()))
-    return files.withColumn("parsed", F.when(~unusable, parsed))
+    return files.withColumn("parsed", F.when(body.rlike(TEXT_RECORDS), F.from_json(body, ARRAY_OF_RECORDS)))
 
 
 def _role_key(header: Column, letter: str, terms: tuple[str, ...]) -> Column:
@@ -98,13 +105,13 @@ ROLES = RECORD_COLUMNS[2:-1]
 
 
 def _with_status(files: DataFrame) -> DataFrame:
-    """Each file with its status, record count, parsed body and header key of each role.
+    """`files` with each one's status, record count, parsed body and header key of each role.
 
     status is 'not_json' (not an array of objects with string values),
     'empty' ([]), 'header_only', 'unresolved' (a role has no header key) or
     'ok'; records counts the elements after the header, NULL for 'not_json'.
     """
-    p = parse_bodies(spread(files))
+    p = parse_bodies(files)
     header = F.get(F.col("parsed"), 0)
     keys = role_keys(header)
     unresolved = F.lit(False)
@@ -117,8 +124,9 @@ def _with_status(files: DataFrame) -> DataFrame:
               .when(unresolved, F.lit(UNRESOLVED))
               .otherwise(F.lit(OK)))
     records = F.when(F.col("parsed").isNotNull(), F.greatest(n - 1, F.lit(0))).cast("long")
-    return p.select(F.col("file_id").cast("long"), "file_name", status.alias("status"),
-                    records.alias("records"), "parsed", *[keys[r].alias(f"_key_{r}") for r in ROLES])
+    return p.select(*[c for c in p.columns if c != "file_id"], F.col("file_id").cast("long").alias("file_id"),
+                    status.alias("status"), records.alias("records"),
+                    *[keys[r].alias(f"_key_{r}") for r in ROLES])
 
 
 def extract_rows(files: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ BODIES = {
     '[{"V": "a"}, {"V": "b"}]': True, '\u00a0\n[{"V": "a"}]\t': True, "[]": True,
     '[{"V": 1}]': False, '[{"V": "a"}, {"V": null}]': False, '[{"V": {"x": "y"}}]': False,
     '[{"V": "a"}] end': False, '[{"V": "a"}][{"V": "b"}]': False, "[{'V': 'a'}]": False,
+    '[{"a:b<c>": "x", "V": "\\u00e9 \\" , "}, {}]': True, '[{"V": "a", "V": "b"}]': True, '[{"V": "a",}]': False,
+    '[{"V": "a"},]': False, '[{"V" "a"}]': False, '[{"V": "\\x"}]': False, '[{"V": "line\nbreak"}]': False,
     '[{"V": "a"}, "b"]': False, "[null]": False, '{"V": "a"}': False, '[{"V": "a"': False, "": False,
 }
 
@@ -21,6 +23,8 @@ BODIES = {
 def test_only_arrays_of_objects_with_text_are_usable(spark):
     files = spark.createDataFrame([(i, f"{i}.json", b) for i, b in enumerate(BODIES)],
                                   "file_id long, file_name string, body string")
+    long = '[{"V": "a"}' + ', {"V": "b"}' * 500_000 + "]"
+    assert extracts.check_files(spark.createDataFrame([(1, "long.json", long)], files.schema)).first().records == 500_000
     status = {r.file_id: r.status for r in extracts.check_files(files).collect()}
     assert {b: status[i] != extracts.NOT_JSON for i, b in enumerate(BODIES)} == BODIES
 
