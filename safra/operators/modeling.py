@@ -3,8 +3,8 @@
 Surrogate keys are dense (1..n) in business-key order. They are assigned
 with the range-partitioned index of :mod:`safra.operators.ordered`, so no
 global window runs in a single task however many municipalities there are.
-Keys shift when members are added, so the fact is always rebuilt together
-with its dimensions.
+Numbered this way, keys shift when members are added, so the fact is rebuilt
+together with its dimensions; :mod:`safra.operators.merging` keeps keys stable.
 """
 
 from __future__ import annotations
@@ -32,6 +32,18 @@ def place_names(clean: DataFrame) -> DataFrame:
     return first.where(F.col("municipio").isNotNull()).select("cod_local", "municipio")
 
 
+def pivot_measures(known: DataFrame, measures: tuple[str, ...] = lookups.MEASURES) -> DataFrame:
+    """One row per (cod_local, uf, ano, produto) with a known measure, and its consistency flag."""
+    pivot = known.groupBy("cod_local", "uf", "ano", "produto").agg(
+        *[F.max(F.when(F.col("campo") == m, F.col("valor"))).cast(schemas.DEC).alias(m)
+          for m in measures])
+    any_value = F.lit(False)
+    for m in measures:
+        any_value = any_value | F.col(m).isNotNull()
+    return pivot.where(any_value) \
+        .withColumn("flag_area_inconsistente", F.col("area_colhida_ha") > F.col("area_plantada_ha"))
+
+
 def wide_measures(clean: DataFrame, measures: tuple[str, ...] = lookups.MEASURES,
                   guard: bool = True) -> DataFrame:
     """One row per (cod_local, ano, produto) with at least one known measure.
@@ -42,17 +54,8 @@ def wide_measures(clean: DataFrame, measures: tuple[str, ...] = lookups.MEASURES
     """
     # The pivot and the naming rule both read this one exchange by place.
     known = by_place(clean.where(F.col("uf").isNotNull()))
-    pivot = known.groupBy("cod_local", "uf", "ano", "produto").agg(
-        *[F.max(F.when(F.col("campo") == m, F.col("valor"))).cast(schemas.DEC).alias(m)
-          for m in measures])
-    any_value = F.lit(False)
-    for m in measures:
-        any_value = any_value | F.col(m).isNotNull()
-    pivot = pivot.where(any_value)
-    wide = pivot.join(place_names(known), "cod_local", "inner")
-    flag = F.col("area_colhida_ha") > F.col("area_plantada_ha")
-    out = wide.select("cod_local", "municipio", "uf", "ano", "produto", *measures,
-                      flag.alias("flag_area_inconsistente"))
+    out = pivot_measures(known, measures).join(place_names(known), "cod_local", "inner") \
+        .select("cod_local", "municipio", "uf", "ano", "produto", *measures, "flag_area_inconsistente")
     if not guard:
         return out
     return require_rows(out, "the pivot produced no rows: no place with a known state and value")
@@ -67,12 +70,12 @@ def dim_municipality(wide: DataFrame) -> DataFrame:
                         region_of_state("uf").alias("regiao"))
 
 
-def dim_product(wide: DataFrame, group: str = lookups.CROP_GROUP) -> DataFrame:
-    """sk_produto 1..n in code-point order of the crop name; fails when there is no crop."""
+def dim_product(wide: DataFrame, group: str = lookups.CROP_GROUP, guard: bool = True) -> DataFrame:
+    """sk_produto 1..n in code-point order of the crop name; with `guard`, fails when there is no crop."""
     crops = wide.select("produto").where(F.col("produto").isNotNull()).distinct()
     keyed = dense_index(crops, [F.col("produto").asc()], "sk_produto")
     out = keyed.select("sk_produto", "produto", F.lit(group).alias("grupo"))
-    return require_rows(out, "no crop found in the extracts")
+    return require_rows(out, "no crop found in the extracts") if guard else out
 
 
 def dim_time(wide: DataFrame) -> DataFrame:
@@ -94,3 +97,11 @@ def build_fact(wide: DataFrame, dim_m: DataFrame, dim_p: DataFrame, dim_t: DataF
     loss = F.bround(F.col("area_plantada_ha") - F.col("area_colhida_ha"), 1).cast(schemas.DEC)
     return keyed.select("sk_municipio", "sk_produto", "sk_tempo", *lookups.MEASURES,
                         loss.alias("perda_area_ha"), "flag_area_inconsistente")
+
+
+def require_keys(fact: DataFrame) -> None:
+    """Fail when a fact row lacks a surrogate key."""
+    missing = fact.where(F.col("sk_municipio").isNull() | F.col("sk_produto").isNull()
+                         | F.col("sk_tempo").isNull()).count()
+    if missing:
+        raise ValueError(f"{missing} fact rows have no surrogate key; nothing was published")

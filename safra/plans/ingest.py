@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from safra import lookups
 from safra.operators import cleaning, modeling, quality
 from safra.operators.star import full_view
-from safra.sources import extracts
+from safra.sources import extracts, versions
 from safra.sources.star import Star, read_star, read_table, write_star
 from safra.workspace import pin, run_folder, stored
 
@@ -34,7 +34,7 @@ INGEST_COLUMNS = ("cod_municipio", "municipio", "uf", "regiao", "produto", "ano"
 
 @dataclass(frozen=True)
 class Ingested:
-    """Outputs of one ingestion run; `folder` holds everything that was written."""
+    """Outputs of one ingestion run, published as a version of the warehouse `folder`."""
 
     folder: str
     star: Star
@@ -88,51 +88,40 @@ def _audit(files_checked: DataFrame, clean: DataFrame, wide: DataFrame,
 
 
 def ingest(files: DataFrame, target: str) -> Ingested:
-    """Run the whole ingestion over `files` and write its outputs under `target`.
+    """Run the whole ingestion over `files` and publish the next version of the warehouse `target`.
 
-    Written: quarantine (unusable files and their status), the four star
-    tables (replacing earlier contents), null_profile and ingest_audit.
+    A version holds quarantine (unusable files and their status), the four star
+    tables, null_profile and ingest_audit. Readers see it when all are written.
     """
     # Each body is parsed once; file checks and records read their own columns of the result.
     rows = stored(extracts.extract_rows(files), "parsed-extracts")
     checked = extracts.file_checks(rows)
-    checked.where(F.col("status") != extracts.OK).write.mode("overwrite") \
-        .parquet(f"{target}/quarantine.parquet")
-    return model_records(extracts.records_of(rows), checked, target)
-
-
-def model_records(records: DataFrame, checked: DataFrame, target: str) -> Ingested:
-    """Clean, pivot and key resolved records; write star, profile and audit under `target`.
-
-    `checked` holds the file check of every file the records came from.
-    """
+    records = extracts.records_of(rows)
     if checked.where(F.col("status") == extracts.OK).isEmpty():
         _fail("no usable extract file")
-    clean = pin(cleaning.clean_records(records))
+    clean = stored(cleaning.clean_records(records), "clean-records")
     if clean.isEmpty():
         _fail("no record left after cleaning")
-    wide = pin(modeling.wide_measures(clean, guard=False))
+    wide = stored(modeling.wide_measures(clean, guard=False), "wide-measures")
     if wide.isEmpty():
         _fail("the pivot produced no rows: no place with a known state and value")
     dim_m = modeling.dim_municipality(wide)
     dim_p = pin(modeling.dim_product(wide))
     dim_t = modeling.dim_time(wide)
-    fact = pin(modeling.build_fact(wide, dim_m, dim_p, dim_t))
-    missing = fact.where(F.col("sk_municipio").isNull() | F.col("sk_produto").isNull()
-                         | F.col("sk_tempo").isNull()).count()
-    if missing:
-        _fail(f"{missing} fact rows have no surrogate key; nothing was written")
-
-    write_star(Star(fact, dim_m, dim_p, dim_t), target)
-    quality.null_profile(wide).write.mode("overwrite").parquet(f"{target}/null_profile.parquet")
-    _audit(checked, clean, wide, fact).write.mode("overwrite") \
-        .parquet(f"{target}/ingest_audit.parquet")
-
-    spark = records.sparkSession
-    return Ingested(target, read_star(spark, target),
-                    spark.read.parquet(f"{target}/quarantine.parquet"),
-                    spark.read.parquet(f"{target}/null_profile.parquet"),
-                    spark.read.parquet(f"{target}/ingest_audit.parquet"))
+    fact = stored(modeling.build_fact(wide, dim_m, dim_p, dim_t), "fact")
+    modeling.require_keys(fact)
+
+    version = versions.new_folder(target)
+    checked.where(F.col("status") != extracts.OK).write.parquet(f"{version}/quarantine.parquet")
+    write_star(Star(fact, dim_m, dim_p, dim_t), version)
+    quality.null_profile(wide).write.parquet(f"{version}/null_profile.parquet")
+    _audit(checked, clean, wide, fact).write.parquet(f"{version}/ingest_audit.parquet")
+    spark = files.sparkSession
+    versions.publish(spark, target, version)
+    return Ingested(target, read_star(spark, version),
+                    spark.read.parquet(f"{version}/quarantine.parquet"),
+                    spark.read.parquet(f"{version}/null_profile.parquet"),
+                    spark.read.parquet(f"{version}/ingest_audit.parquet"))
 
 
 def _fail(message: str):

@@ -7,8 +7,9 @@ occurs more than once among the rows that pass the other rules (all such
 rows are rejected). A fact row is rejected when a surrogate key is NULL,
 its key triple occurs more than once among the staged rows with complete
 keys, or a key has no accepted dimension row. Rejected rows are written
-aside with the rules they break; the accepted rows replace the four
-tables, dimensions before the fact, so a rerun gives the same contents.
+aside with the rules they break; the accepted rows become a new version of
+the four tables, dimensions before the fact, which replaces the earlier one
+for readers at once and only when all of it is written.
 
 Scale: duplicate keys are found with an aggregation (partial counts before
 the shuffle) joined back on the key, and the foreign-key checks are semi
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from safra import schemas
 from safra.operators.analytics import annual_production, table_row_counts
-from safra.sources import staging
+from safra.sources import staging, versions
 from safra.sources.star import Star, read_star, read_table, write_star
 from safra.sources.star import define_star_tables as create_tables
 from safra.workspace import pin, run_folder
@@ -99,7 +100,8 @@ def _rejects(checked: DataFrame, table: str) -> DataFrame:
 
 
 def load_staging(staged: dict[str, DataFrame], target: str) -> Loaded:
-    """Cast, check and write the staging tables as the typed star under `target`."""
+    """Cast and check the staging tables and publish them as the next version of the warehouse `target`."""
+    version = versions.new_folder(target)
     accepted: dict[str, DataFrame] = {}
     rejects = []
     for table in DIMENSIONS:
@@ -114,17 +116,16 @@ def load_staging(staged: dict[str, DataFrame], target: str) -> Loaded:
 
     star = Star(accepted["fato_producao"], accepted["dim_municipio"], accepted["dim_produto"],
                 accepted["dim_tempo"])
-    write_star(star, target)
-    reduce(lambda a, b: a.unionByName(b), rejects).write.mode("overwrite") \
-        .parquet(f"{target}/rejeitados.parquet")
+    write_star(star, version)
+    reduce(lambda a, b: a.unionByName(b), rejects).write.parquet(f"{version}/rejeitados.parquet")
     spark = staged["fato_producao"].sparkSession
-    loaded = read_star(spark, target)
-    table_row_counts(loaded).write.mode("overwrite").parquet(f"{target}/table_row_counts.parquet")
-    annual_production(loaded).write.mode("overwrite").parquet(
-        f"{target}/annual_production.parquet")
-    return Loaded(target, loaded, spark.read.parquet(f"{target}/rejeitados.parquet"),
-                  spark.read.parquet(f"{target}/table_row_counts.parquet"),
-                  spark.read.parquet(f"{target}/annual_production.parquet"))
+    loaded = read_star(spark, version)
+    table_row_counts(loaded).write.parquet(f"{version}/table_row_counts.parquet")
+    annual_production(loaded).write.parquet(f"{version}/annual_production.parquet")
+    versions.publish(spark, target, version)
+    return Loaded(target, loaded, spark.read.parquet(f"{version}/rejeitados.parquet"),
+                  spark.read.parquet(f"{version}/table_row_counts.parquet"),
+                  spark.read.parquet(f"{version}/annual_production.parquet"))
 
 
 def _staged(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
