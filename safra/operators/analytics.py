@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from safra import lookups
 from safra.functions import exact_sum, ratio, rounded_percent, zero_sum
 from safra.operators.guards import require_rows
-from safra.operators.ordered import rank_desc, running_total
+from safra.operators.ordered import rank_desc, running_total, running_totals
 from safra.operators.star import full_view, star_view
 from safra.sources.star import Star
 from safra.workspace import pin
@@ -153,15 +153,53 @@ def table_row_counts(star: Star) -> DataFrame:
 # -------------------------------------------------------- analysis scripts
 
 def coverage(star: Star) -> DataFrame:
-    """Rows, distinct names, crops and years, and % of rows without tonnes."""
-    v = _view(star, "municipio", "produto", "ano", "quantidade_t")
-    return v.agg(
-        F.count(F.lit(1)).alias("linhas"),
-        F.countDistinct("municipio").alias("municipios"),
-        F.countDistinct("produto").alias("produtos"),
-        F.countDistinct("ano").alias("anos"),
-        F.try_divide(F.count_if(F.col("quantidade_t").isNull()).cast("double") * 100,
-                     F.count(F.lit(1))).alias("pct_quantidade_nula"))
+    """Rows, distinct names, crops and years, and % of rows without tonnes.
+
+    Each distinct name is one surrogate key of its dimension and sets one bit of a
+    bitmap, so that a single pass over the fact counts all three exactly.
+    """
+    view = star.fato_producao.select("sk_municipio", "sk_produto", "sk_tempo", "quantidade_t")
+    counted = {"municipios": (star.dim_municipio, "sk_municipio", "municipio"),
+               "produtos": (star.dim_produto, "sk_produto", "produto"), "anos": (star.dim_tempo, "sk_tempo", "ano")}
+    for out, (dim, key, name) in counted.items():
+        same = Window.partitionBy(name)
+        view = view.join(dim.select(key, F.when(F.col(name).isNotNull(), F.min(key).over(same)).alias(out)), key)
+    bits = view.groupBy(*[F.bitmap_bucket_number(c).alias(f"{c}_bucket") for c in counted]).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("quantidade_t").isNull()).alias("unknown"),
+        *[F.bitmap_construct_agg(F.bitmap_bit_position(c)).alias(c) for c in counted])
+    parts = F.array(*[F.struct(F.lit(c).alias("of"), F.col(f"{c}_bucket").alias("bucket"), F.col(c).alias("bits"),
+                               F.when(F.lit(c == "anos"), F.col("rows")).alias("rows"),
+                               F.when(F.lit(c == "anos"), F.col("unknown")).alias("unknown")) for c in counted])
+    whole = bits.select(F.inline(parts)).groupBy("of", "bucket").agg(
+        F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"), F.sum("rows").alias("rows"), F.sum("unknown").alias("unknown"))
+    return whole.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("linhas"),
+        *[F.coalesce(F.sum(F.when(F.col("of") == c, F.col("n"))), F.lit(0)).alias(c) for c in counted],
+        F.try_divide(F.sum("unknown").cast("double") * 100, F.sum("rows")).alias("pct_quantidade_nula"))
+
+
+def ordered_totals(fact: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each key triple's position among all, and the tonnes up to and with it, in key order.
+
+    `partitions` is the number of pieces the work is divided into; it doesn't change the rows.
+    """
+    key = ["sk_municipio", "sk_produto", "sk_tempo"]
+    rows = fact.groupBy(*key).agg(F.sum("quantidade_t").cast("decimal(38,2)").alias("t"))
+    totals = running_totals(rows, [], [F.col(k).asc() for k in key],
+                            {"chave": F.lit(1), "acumulado_t": F.col("t")}, partitions)
+    return totals.select(*key, F.col("chave").cast("long").alias("chave"),
+                         F.col("acumulado_t").cast("decimal(38,2)").alias("acumulado_t"))
+
+
+def changed_rows(before: Star, after: Star) -> DataFrame:
+    """Star rows, without surrogate keys, that two versions don't hold equally often; antes and depois count them."""
+    columns = ("cod_municipio", "produto", F.col("ano").cast("int").alias("ano"), *lookups.MEASURES, "perda_area_ha",
+               "flag_area_inconsistente")
+    sides = full_view(before).select(*columns, F.lit(0).alias("_after")) \
+        .unionByName(full_view(after).select(*columns, F.lit(1).alias("_after")))
+    counts = sides.groupBy(*[c for c in sides.columns if c != "_after"]).agg(
+        F.count_if(F.col("_after") == 0).alias("antes"), F.count_if(F.col("_after") == 1).alias("depois"))
+    return counts.where(F.col("antes") != F.col("depois"))
 
 
 def _boundary_years(star: Star) -> tuple[Column, Column]:

@@ -106,3 +106,24 @@ def unknown_state_codes(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("uf").isNull()).groupBy("cod_local").agg(
         F.count(F.lit(1)).alias("registros"),
         F.countDistinct("source_file").alias("arquivos"))
+
+
+def revision_history(long: DataFrame, files: DataFrame) -> DataFrame:
+    """Every value a key was published with, and from when to when it was current.
+
+    `files` gives each source_file's file_id, file_name and fetched_at, by which files
+    are ordered. Within a file the key's first row counts. A file opens a version
+    only if its value differs from the current one (NULL equals NULL); valido_ate is
+    the next version's valido_de, NULL for the current one.
+    """
+    # One exchange by place serves the files' first rows and the order of files.
+    typed = typed_records(long).join(
+        files.select(F.col("file_name").alias("source_file"), "fetched_at", "file_id"), "source_file")
+    per_file = by_place(typed).groupBy(*KEY, "fetched_at", "source_file", "file_id") \
+        .agg(F.min_by("valor", "pos").alias("valor"))
+    in_time = Window.partitionBy(*KEY).orderBy("fetched_at", "source_file", "file_id")
+    opens = F.row_number().over(in_time).eqNullSafe(1) | ~F.col("valor").eqNullSafe(F.lag("valor").over(in_time))
+    versions = per_file.withColumn("_opens", opens).where("_opens")
+    return versions.select(
+        *KEY, F.row_number().over(in_time).alias("versao"), "valor", F.col("fetched_at").alias("valido_de"),
+        F.lead("fetched_at").over(in_time).alias("valido_ate"), F.col("source_file").alias("arquivo"))

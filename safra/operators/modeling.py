@@ -88,15 +88,19 @@ def dim_time(wide: DataFrame) -> DataFrame:
                         F.make_date(ano, F.lit(12), F.lit(31)).alias("data_referencia"))
 
 
-def build_fact(wide: DataFrame, dim_m: DataFrame, dim_p: DataFrame, dim_t: DataFrame) -> DataFrame:
-    """The fact keyed by surrogate keys, with row-level area loss (one decimal, ties to even)."""
+def build_fact(wide: DataFrame, dim_m: DataFrame, dim_p: DataFrame, dim_t: DataFrame,
+               keep: tuple[str, ...] = ()) -> DataFrame:
+    """The fact keyed by surrogate keys, with row-level area loss (one decimal, ties to even).
+
+    `keep` names columns of `wide` to carry along.
+    """
     keyed = wide.join(dim_m.select(F.col("cod_municipio").alias("cod_local"), "sk_municipio"),
                       "cod_local", "left") \
         .join(dim_p.select("produto", "sk_produto"), "produto", "left") \
         .join(dim_t.select(F.col("ano").cast("int").alias("ano"), "sk_tempo"), "ano", "left")
     loss = F.bround(F.col("area_plantada_ha") - F.col("area_colhida_ha"), 1).cast(schemas.DEC)
     return keyed.select("sk_municipio", "sk_produto", "sk_tempo", *lookups.MEASURES,
-                        loss.alias("perda_area_ha"), "flag_area_inconsistente")
+                        loss.alias("perda_area_ha"), "flag_area_inconsistente", *keep)
 
 
 def require_keys(fact: DataFrame) -> None:

@@ -37,26 +37,30 @@ def running_total(df: DataFrame, group_cols: list[str], order: list[Column], val
     running sum of each row is well defined. The frame is ROWS from the first
     row to the current one. `value` NULLs count as 0.
     """
+    return running_totals(df, group_cols, order, {out: value}, partitions)
+
+
+def running_totals(df: DataFrame, group_cols: list[str], order: list[Column], values: dict[str, Column],
+                   partitions: int | None = None) -> DataFrame:
+    """running_total of several values at once; `values` maps each new column to what it sums."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = df.withColumn("_value", F.coalesce(value, F.lit(0)))
+    tagged = df.select("*", *[F.coalesce(v, F.lit(0)).alias(f"_value_{out}") for out, v in values.items()])
     ranged = pin(tagged.repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
                  .withColumn(_PART, F.spark_partition_id()))
 
-    totals = ranged.groupBy(*group_cols, _PART).agg(F.sum("_value").alias("_part_total"))
+    totals = ranged.groupBy(*group_cols, _PART).agg(*[F.sum(f"_value_{out}").alias(f"_total_{out}") for out in values])
     before = Window.partitionBy(*group_cols).orderBy(_PART) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, _PART,
-                            F.coalesce(F.sum("_part_total").over(before), F.lit(0))
-                            .alias("_offset"))
+    offsets = totals.select(*group_cols, _PART, *[
+        F.coalesce(F.sum(f"_total_{out}").over(before), F.lit(0)).alias(f"_offset_{out}") for out in values])
 
     local = Window.partitionBy(*group_cols, _PART).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_local = ranged.withColumn("_local", F.sum("_value").over(local))
+    with_local = ranged.select("*", *[F.sum(f"_value_{out}").over(local).alias(f"_local_{out}") for out in values])
 
     joined = _join_on_keys(with_local, offsets, [*group_cols, _PART])
-    result = joined.withColumn(out, F.col("_offset") + F.col("_local"))
-    return result.drop("_value", "_local", "_offset", _PART)
+    return joined.select(*df.columns, *[(F.col(f"_offset_{out}") + F.col(f"_local_{out}")).alias(out) for out in values])
 
 
 def dense_index(df: DataFrame, order: list[Column], out: str,
@@ -84,3 +88,12 @@ def rank_desc(df: DataFrame, group_cols: list[str], value: str, out: str) -> Dat
     ranks = cum.select(*group_cols, value, (F.col("_cum") - F.col("_n") + 1)
                        .cast("int").alias(out))
     return _join_on_keys(df, ranks, [*group_cols, value])
+
+
+def agreed(one: DataFrame, other: DataFrame, message: str) -> DataFrame:
+    """The rows of `one`, all different; executing it fails unless `other` has exactly the same ones."""
+    sides = one.withColumn("_one", F.lit(1)).unionByName(other.withColumn("_one", F.lit(0)))
+    counted = sides.groupBy(*one.columns).agg(F.count(F.lit(1)).alias("_n"), F.sum("_one").alias("_one"))
+    same = (F.col("_n") == 2) & (F.col("_one") == 1)
+    return counted.where(F.when(same, F.lit(True)).otherwise(F.raise_error(F.lit(message)).cast("boolean"))) \
+        .select(*one.columns)

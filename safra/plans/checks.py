@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from safra.functions import localized_number
 from safra.operators import quality
+from safra.operators.analytics import ordered_totals
+from safra.operators.ordered import agreed
 from safra.sources.star import read_star
 
 
@@ -25,6 +27,13 @@ def shared_municipality_names(spark: SparkSession, folder: str) -> DataFrame:
     return quality.shared_municipality_names(read_star(spark, folder).dim_municipio)
 
 
+def ordered_window_invariance(spark: SparkSession, folder: str) -> DataFrame:
+    """Gapless keys and running tonnes over all fact rows; fails if dividing the work differently changes a row."""
+    fact = read_star(spark, folder).fato_producao
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return agreed(ordered_totals(fact, n), ordered_totals(fact, 2 * n + 1), "running totals depend on the division")
+
+
 def inconsistent_count(spark: SparkSession, folder: str) -> DataFrame:
     return quality.inconsistent_count(read_star(spark, folder).fato_producao)
 
@@ -125,3 +134,10 @@ def _brazilian_sql(c: str) -> str:
 LOCALIZED_MEASURES_SQL = "SELECT sk_municipio, sk_produto, sk_tempo, " + ", ".join(
     _brazilian_sql(c) for c in ("area_plantada_ha", "area_colhida_ha", "quantidade_t",
                                 "valor_producao_mil_reais")) + " FROM fato_producao"
+
+ORDERED_WINDOW_INVARIANCE_SQL = """
+WITH k AS (SELECT sk_municipio, sk_produto, sk_tempo, sum(quantidade_t) AS t FROM fato_producao GROUP BY ALL)
+SELECT sk_municipio, sk_produto, sk_tempo, row_number() OVER o AS chave,
+       CAST(coalesce(sum(t) OVER o, 0) AS DECIMAL(38,2)) AS acumulado_t
+FROM k WINDOW o AS (ORDER BY sk_municipio, sk_produto, sk_tempo)
+"""

@@ -164,6 +164,11 @@ def conflicting_records(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.conflicting_records(extracts.resolve_records(_files(spark, folder)))
 
 
+def revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    files = _files(spark, folder)
+    return cleaning.revision_history(extracts.resolve_records(files), read_table(spark, folder, "extract_files"))
+
+
 def marker_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.marker_frequency(extracts.resolve_records(_files(spark, folder)))
 

@@ -131,6 +131,22 @@ SELECT cod_local, ano, produto, campo, registros, CAST(valores AS BIGINT) AS val
        valor_mantido, arquivo_mantido FROM g
 """
 
+REVISION_HISTORY_SQL = _TYPED + """
+, per_file AS (
+  SELECT t.cod_local, t.ano, t.produto, t.campo, t.source_file, e.fetched_at, e.file_id,
+         t.valor
+  FROM typed t JOIN extract_files e ON e.file_name = t.source_file
+  QUALIFY row_number() OVER (PARTITION BY t.cod_local, t.ano, t.produto, t.campo, t.source_file
+                             ORDER BY t.pos) = 1)
+, opened AS (
+  SELECT * FROM per_file
+  WINDOW o AS (PARTITION BY cod_local, ano, produto, campo ORDER BY fetched_at, source_file, file_id)
+  QUALIFY row_number() OVER o = 1 OR valor IS DISTINCT FROM lag(valor) OVER o)
+SELECT cod_local, ano, produto, campo, CAST(row_number() OVER o AS INTEGER) AS versao, valor,
+       fetched_at AS valido_de, lead(fetched_at) OVER o AS valido_ate, source_file AS arquivo
+FROM opened WINDOW o AS (PARTITION BY cod_local, ano, produto, campo ORDER BY fetched_at, source_file, file_id)
+"""
+
 _CLEAN = _TYPED + """
 , clean AS (
   SELECT cod_local, ano, produto, campo, municipio, uf, valor, source_file, pos FROM (

@@ -128,13 +128,13 @@ def load_staging(staged: dict[str, DataFrame], target: str) -> Loaded:
                   spark.read.parquet(f"{version}/annual_production.parquet"))
 
 
-def _staged(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def staged_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: read_table(spark, folder, f"stg_{t}") for t in schemas.STAR}
 
 
 def load_staged_star(spark: SparkSession, folder: str) -> Star:
     """Load the staging tables of `folder` into a fresh star."""
-    return load_staging(_staged(spark, folder), run_folder(spark, "load")).star
+    return load_staging(staged_tables(spark, folder), run_folder(spark, "load")).star
 
 
 def load_star_from_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +156,7 @@ def define_star_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_cast_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Per staging column: non-empty values and those lost by the typed conversion."""
-    staged = _staged(spark, folder)
+    staged = staged_tables(spark, folder)
     parts = [staging.cast_rejects(staged[t], t) for t in schemas.STAR]
     return reduce(lambda a, b: a.unionByName(b), parts)
 

@@ -16,6 +16,7 @@ CASES = [
     ("fact_duplicate_keys", C.FACT_DUPLICATE_KEYS_SQL),
     ("renamed_municipalities", C.RENAMED_MUNICIPALITIES_SQL),
     ("shared_municipality_names", C.SHARED_MUNICIPALITY_NAMES_SQL),
+    ("ordered_window_invariance", C.ORDERED_WINDOW_INVARIANCE_SQL),
     ("inconsistent_count", C.INCONSISTENT_COUNT_SQL),
 ]
 

@@ -11,6 +11,7 @@ CASES = [
     ("resolve_dimensions", S.RESOLVE_DIMENSIONS_SQL),
     ("marker_frequency", S.MARKER_FREQUENCY_SQL),
     ("conflicting_records", S.CONFLICTING_RECORDS_SQL),
+    ("revision_history", S.REVISION_HISTORY_SQL),
     ("clean_long_records", S.CLEAN_LONG_RECORDS_SQL),
     ("unknown_state_codes", S.UNKNOWN_STATE_CODES_SQL),
     ("wide_measures", S.WIDE_MEASURES_SQL),

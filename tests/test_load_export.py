@@ -102,7 +102,7 @@ def accepted(folder):
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_load_from_staging(spark, request, folder):
     path = request.getfixturevalue(folder)
-    result = L.load_staging(L._staged(spark, path), run_folder(spark, "test-load"))
+    result = L.load_staging(L.staged_tables(spark, path), run_folder(spark, "test-load"))
     ok, fact = accepted(path)
     assert by_text(result.star.fato_producao.collect()) == by_text(fact)
     assert {r.sk_tempo for r in result.star.dim_tempo.collect()} == ok["dim_tempo"]
@@ -113,7 +113,7 @@ def test_load_from_staging(spark, request, folder):
     rejected = result.rejects.where(F.col("tabela") == "fato_producao").count()
     assert rejected + len(fact) == staged_fact.fetchall()[0][0]
     first = by_text(result.star.fato_producao.collect())
-    again = L.load_staging(L._staged(spark, path), result.folder)
+    again = L.load_staging(L.staged_tables(spark, path), result.folder)
     assert by_text(again.star.fato_producao.collect()) == first
 
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from safra.operators.ordered import dense_index, rank_desc, running_total
+from safra.operators.ordered import agreed, dense_index, rank_desc, running_total
 
 
 def rows(n=3000, seed=7):
@@ -56,3 +56,11 @@ def test_rank_with_ties_and_nulls(spark):
         else:
             expected = 1 + sum(x is not None and x > v for x in group)
         assert got[(g, name)] == expected
+
+
+def test_differing_results_fail(spark):
+    one = spark.createDataFrame([(1, None), (2, 5)], "a int, b int")
+    assert sorted(map(tuple, agreed(one, one.repartition(3), "differ").collect())) == [(1, None), (2, 5)]
+    for other in (one.limit(1), one.replace(5, 6), one.unionByName(one.limit(1))):
+        with pytest.raises(Exception, match="differ"):
+            agreed(one, other, "differ").collect()
