@@ -42,14 +42,26 @@ HEADER_ONLY = "header_only"
 UNRESOLVED = "unresolved"
 
 
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, modification time and no content of the folder's empty files, which Spark's readers leave out."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    rows = [(f.getPath().getName(), f.getModificationTime()) for f in listed if f.isFile() and not f.getLen()]
+    return spark.createDataFrame(rows, "file_name string, millis long") \
+        .where(F.col("file_name").endswith(".json") & ~F.col("file_name").rlike("^[._]")) \
+        .select("file_name", F.timestamp_millis("millis").alias("modificationTime"), F.lit(b"").alias("content"))
+
+
 def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``*.json`` file of `folder` as one row: file_id, file_name, fetched_at, body.
 
-    Empty files are rows too. fetched_at is the file's modification time; file_id
-    numbers the files by name, in code-point order, from 1.
+    Empty files are rows too; names that begin with a dot or an underscore are hidden.
+    fetched_at is the file's modification time; file_id numbers the files by name, in
+    code-point order, from 1.
     """
     raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder) \
-        .select("_metadata.file_name", "modificationTime", "content")
+        .select(F.substring_index("path", "/", -1).alias("file_name"), "modificationTime", "content") \
+        .unionByName(_empty_files(spark, folder))
     ids = dense_index(raw.select("file_name"), [F.col("file_name").asc()], "file_id")
     return raw.join(ids, "file_name") \
         .select("file_id", "file_name", F.col("modificationTime").alias("fetched_at"),
