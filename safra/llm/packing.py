@@ -36,6 +36,9 @@ END_TOKEN = 0
 #: Words whose tokens a task remembers; then it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 1024
+#: Token ids that a task gathers before it packs them, and sequences that it returns together.
+HELD_BYTES = 64 << 20
+SEQUENCES_AT_ONCE = 512
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Letters, then marks that have tokens of their own.
@@ -233,19 +236,47 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY, key: tuple[str, ...] = (
         .drop("_at", "from", "to", "uses", "sequence", "begin")
 
 
+def _sequences(path: str, capacity: int, id_bytes: int):
+    """Sequences of the pieces of a task's texts, `HELD_BYTES` of ids at a time."""
+    def filled(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.Table.from_batches(held).combine_chunks()
+        lengths = pieces["length"].to_numpy()
+        of_length = {n: iter(np.flatnonzero(lengths == n).tolist()) for n in np.unique(lengths).tolist()}
+        counts = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
+        rows = [[next(of_length[n]) for n in chosen]
+                for chosen, times in combinations(counts, capacity) for _ in range(times)]
+        for first in range(0, len(rows), SEQUENCES_AT_ONCE):
+            some = rows[first:first + SEQUENCES_AT_ONCE]
+            ends = pa.array(np.cumsum([0, *map(len, some)]), pa.int32())
+            taken = pieces.take(pa.array([row for sequence in some for row in sequence])).combine_chunks()
+            docs, ids = (taken[c].chunk(0) for c in ("doc_id", "ids"))
+            yield pa.record_batch({"doc_ids": pa.ListArray.from_arrays(ends, docs),
+                                   "ids": pc.binary_join(pa.ListArray.from_arrays(ends, ids), b"")})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in _pieces(path, capacity, id_bytes)(batches):
+            if batch.num_rows:
+                held.append(batch.select(["doc_id", "length", "ids"]))
+                size += held[-1].nbytes
+            if size >= HELD_BYTES:
+                yield from filled(held)
+                held, size = [], 0
+        if held:
+            yield from filled(held)
+    return run
+
+
 def training_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_bytes: int = 4) -> DataFrame:
     """One row for each packed sequence: sequence_id, doc_ids, and ids in their order.
 
-    A sequence has at most `capacity` pieces, so gathering one is bounded. A document
-    that `docs` repeats is packed as often as it is there. The ids move twice between
-    executors, so `id_bytes` of 2 halves that for vocabularies of up to 65,536 tokens.
+    Each task packs its own documents, so that no ids move between executors. About one
+    sequence for each `HELD_BYTES` of a task is left partly filled. A document that `docs`
+    repeats is packed as often as it is there.
     """
-    pieces = saved(token_pieces(docs, tokenizer, capacity, id_bytes).withColumn("row", F.monotonically_increasing_id()), "pieces")
-    places = packed(pieces.select("row", "length"), capacity, ("row",)).drop("length")
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    return pieces.join(places, "row").groupBy("sequence_id").agg(parts.alias("parts")) \
-        .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"),
-                F.expr("aggregate(parts, X'', (all, part) -> all || part.ids)").alias("ids"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(_sequences(tokenizer, capacity, id_bytes), "doc_ids array<long>, ids binary") \
+        .select(F.monotonically_increasing_id().alias("sequence_id"), "doc_ids", "ids")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,11 +182,15 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     spans = _spans(docs).where(F.size("spans") > 0) \
         .groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash")).agg(F.first("spans").alias("_spans"))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("_spans")))
-    out = docs.withColumn("_text", _text_hash()).join(spans, _same_text(), "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars"))
-                             .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    # The other columns travel in a struct, where no name of theirs can clash.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    out = docs.select("doc_id", "text", _text_hash().alias("_text"), F.struct(F.lit(0), *others).alias("_row")) \
+        .join(spans, _same_text(), "left").withColumn("text", text)
+    columns = {c: F.col(c) if c in ("doc_id", "text") else F.col("_row")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("_spans").isNull(), columns["n_chars"]) \
+            .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)
+    return out.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def _written(spans: Column) -> Column:

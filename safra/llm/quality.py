@@ -24,7 +24,7 @@ from safra.llm.samples import byte_runs, labelled_vectors
 from safra.llm.words import SPACE, Chunk, chunks, mix, span_hashes, windows
 
 BUCKETS = 4096
-SAMPLE_PER_LABEL = 1500
+SAMPLE_PER_LABEL = 1000
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW = 5

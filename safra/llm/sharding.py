@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from safra.llm.numbering import numbered
 from safra.llm.storage import saved
+from safra.operators.ordered import dense_index
 
 ROW_BYTES = 8
 BINS = 4096
@@ -28,17 +29,18 @@ STEPS = 1 << 20
 DIMENSIONS = ("source", "lang", "bytes")
 
 
-def _number(text: Column) -> Column:
-    """The first six bytes of a text as a number, so that numbers order like texts."""
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(F.coalesce(text, F.lit("")), "utf-8"), 1, 6)), 12, "0"), 16, 10) \
-        .cast("double")
+def _ranked(points: DataFrame, column: str) -> DataFrame:
+    """`points` with the values of `column` replaced by their places among all, in order."""
+    ranks = dense_index(points.select(column).distinct(), [F.col(column).asc()], "_rank")
+    return points.join(ranks, column).drop(column).withColumnRenamed("_rank", column)
 
 
 def _points(docs: DataFrame) -> DataFrame:
     """One row for each text: weight, and coordinates of 0 to `STEPS` that no two texts share."""
     points = docs.groupBy("_text", "_part").agg(
-        F.sum("size").alias("weight"), F.min(_number(F.col("source"))).alias("source"),
-        F.min(_number(F.col("lang"))).alias("lang"), F.max(F.log2(F.col("size").cast("double"))).alias("bytes"))
+        F.sum("size").alias("weight"), F.min(F.coalesce("source", F.lit(""))).alias("source"),
+        F.min(F.coalesce("lang", F.lit(""))).alias("lang"), F.max(F.log2(F.col("size").cast("double"))).alias("bytes"))
+    points = _ranked(_ranked(saved(points, "texts"), "source"), "lang")
     ends = points.agg(*[f(d).alias(f"{n}_{d}") for d in DIMENSIONS for n, f in (("min", F.min), ("max", F.max))]).first()
     tie = F.pmod(F.xxhash64("_text", "_part"), F.lit(1 << 30)) / (1 << 30)
 

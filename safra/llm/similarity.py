@@ -72,7 +72,7 @@ def _set_sizes(size: int):
     """Rows (doc_id, key, n, node), and rows (token, n) of shingles that many documents of a batch hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = batch.column("doc_id"), batch.column("key")
+            ids, keys, hashes = (batch.column(c) for c in ("doc_id", "key", "text_hash"))
             seen: set[int] = set()
             tokens = []
             for chunk in chunks(batch.column("text")):
@@ -82,7 +82,8 @@ def _set_sizes(size: int):
                 new[_first_seen(nodes, sizes, seen)] = True
                 tokens.append(found[np.repeat(new, sizes)])
                 yield pa.record_batch({"doc_id": ids.slice(chunk.first, chunk.rows),
-                                       "key": keys.slice(chunk.first, chunk.rows), "n": sizes, "node": nodes,
+                                       "key": keys.slice(chunk.first, chunk.rows),
+                                       "text_hash": hashes.slice(chunk.first, chunk.rows), "n": sizes, "node": nodes,
                                        "token": pa.nulls(chunk.rows, pa.int64())})
             held = np.sort(np.concatenate(tokens)) if tokens else np.zeros(0, np.uint64)
             often = held[COMMON_IN_BATCH - 1:][held[COMMON_IN_BATCH - 1:]
@@ -90,6 +91,7 @@ def _set_sizes(size: int):
             common, counts = np.unique(often, return_counts=True)
             yield pa.record_batch({"doc_id": pa.nulls(len(common), pa.int64()),
                                    "key": pa.nulls(len(common), pa.int64()),
+                                   "text_hash": pa.nulls(len(common), pa.int64()),
                                    "n": counts + COMMON_IN_BATCH - 1,
                                    "node": pa.nulls(len(common), pa.int64()),
                                    "token": common.view(np.int64)})
@@ -201,7 +203,7 @@ def _candidates(ranked: DataFrame, prefixes: DataFrame, decided: int, reach: int
         .join(prefixes.selectExpr("node as b", "n as m", "tokens as right"), "b").where(enough).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, more: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of `docs` (doc_id, text).
 
     `size` words make a shingle; two documents link when at least `percent` of
@@ -209,16 +211,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     is reachable by links, the document's own if it has none.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
-    seen = saved(docs.mapInArrow(_set_sizes(size), "doc_id long, key long, n long, node long, token long"), "sets")
+        .withColumn("text_hash", F.xxhash64("text")).withColumn("key", F.coalesce("doc_id", "text_hash"))
+    seen = saved(docs.mapInArrow(_set_sizes(size), "doc_id long, key long, text_hash long, n long, node long, token long"),
+                 "sets")
     common = seen.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")) \
         .orderBy(F.desc("n"), "token").limit(COMMON_SHINGLES).orderBy("n", "token").select("token").toPandas()
-    documents = seen.where("token is null").select("doc_id", "key", "n", "node")
+    documents = seen.where("token is null").select("doc_id", "key", "text_hash", "n", "node")
 
     found = docs.mapInArrow(_prefixes(size, percent, common["token"].to_numpy(np.int64)),
                             "token long, node long, n int, place int").repartition("token")
-    held = found.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-    shared = saved(found.join(held.where("low <> high").select("token"), "token").distinct(), "shared")
+    # Whole rows are compared, so that both uses of `found` read the same columns and share one exchange.
+    row = F.struct("node", "n", "place")
+    held = found.groupBy("token").agg(F.min(row).alias("low"), F.max(row).alias("high"))
+    shared = saved(found.join(held.where("low.node <> high.node").select("token"), "token").distinct(), "shared")
     prefixes = saved(shared.groupBy("node", "n").agg(F.collect_list("token").alias("tokens")), "prefixes")
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
@@ -242,16 +247,24 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "node")))
     smallest = named.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "component", "left") \
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), *more)
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with one document, that of the smallest doc_id, of each group of near duplicates.
+    """`docs` with one document of each group of near duplicates.
 
-    Rows without a doc_id stay, and so do rows that repeat the doc_id that stays.
+    It is the one with the smallest doc_id; of equal ones, and in a group without any,
+    the one with the smallest hash of its text. Rows that repeat both its doc_id and
+    its text stay too.
     """
-    copies = near_duplicates(docs, size, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    rows = saved(near_duplicates(docs, size, percent, ("text_hash", "component")), "groups").where("component is not null")
+    this = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    stays = rows.groupBy("component").agg(F.min(this).alias("_stays"))
+    copies = rows.join(stays, "component").where(~F.col("_stays").eqNullSafe(this)) \
+        .select(F.coalesce("doc_id", "text_hash").alias("_key"), F.col("text_hash").alias("_hash")).distinct()
+    text_hash = F.xxhash64(F.col("text").cast("string"))
+    return docs.join(copies, (F.coalesce(F.col("doc_id").cast("long"), text_hash) == F.col("_key"))
+                     & (text_hash == F.col("_hash")), "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -232,5 +232,31 @@ def test_near_duplicates_without_ids(spark):
             (7, " ".join(["new", *words[1:]])), (8, "another text of a few words")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r["component_id"] for r in similarity.near_duplicates(docs).collect()) == [7, 7, 7, 7, 8]
-    assert similarity.drop_near_duplicates(docs).count() == len(rows)
-    assert similarity.drop_near_duplicates(docs.where("doc_id is null")).count() == 3
+    assert {r["doc_id"] for r in similarity.drop_near_duplicates(docs).collect()} == {7, 8}
+    assert len({r["text"] for r in similarity.drop_near_duplicates(docs.where("doc_id is null")).collect()}) == 1
+
+
+def test_no_text_is_lost_with_a_repeated_id(spark):
+    one, other = (" ".join(f"{x}{i}" for i in range(50)) for x in "vw")
+    docs = spark.createDataFrame([(3, one, "x"), (5, one, "x"), (5, other, "x"), (6, None, "x"), (None, None, "x")],
+                                 "doc_id long, text string, component string")
+    left = similarity.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in left.collect()), key=str) \
+        == sorted([(3, one), (5, other), (6, None), (None, None)], key=str)
+
+
+def test_sources_with_a_long_common_beginning_are_told_apart(spark):
+    rows = [(i, f"text number {i:03} " + "x" * 80, f"https://example.com/source-{i % 4}", "en") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    sources = defaultdict(set)
+    for r in sharding.sharded(docs, 4).collect():
+        sources[r["shard"]].add(r["doc_id"] % 4)
+    assert sorted(map(len, sources.values())) == [1, 1, 1, 1]
+
+
+def test_redaction_keeps_columns_with_any_name(spark):
+    # An invented address.
+    docs = spark.createDataFrame([("a", 1, "to a@mail.example.com", 21, "b")],
+                                 "_text string, doc_id long, text string, n_chars int, _spans string")
+    assert [tuple(r) for r in pii.redact_documents(docs).collect()] == [("a", 1, "to [email]", 10, "b")]
