@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 
 from safra.workspace import run_folder
 
+#: Spark then deletes the shuffle files of a query as soon as it ends, not at the driver's next collection.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """`df` written as Parquet to a new folder under the shared root, and read again."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = run_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
