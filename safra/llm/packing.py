@@ -37,7 +37,7 @@ END_TOKEN = 0
 REMEMBERED_WORDS = 1_000_000
 TEXTS_AT_ONCE = 1024
 #: Token ids that a task gathers before it packs them, and sequences that it returns together.
-HELD_BYTES = 64 << 20
+HELD_BYTES = 16 << 20
 SEQUENCES_AT_ONCE = 512
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"

@@ -226,16 +226,19 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, more: tup
     shared = saved(found.join(held.where("low.node <> high.node").select("token"), "token").distinct(), "shared")
     prefixes = saved(shared.groupBy("node", "n").agg(F.collect_list("token").alias("tokens")), "prefixes")
 
+    token = Window.partitionBy("token")
+    ranks = saved(shared.select("*", F.row_number().over(token.orderBy("place", "n", "node")).alias("rank"),
+                                F.count(F.lit(1)).over(token).alias("holders")), "ranks")
+
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     decided, reach = 0, 3
     while True:
         parts = connected_components(links)
-        named = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        undecided = named.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-            .where("low <> high").select("token")
-        ranked = saved(named.join(undecided, "token").withColumn(
-            "rank", F.row_number().over(Window.partitionBy("token").orderBy("place", "n", "node")))
-            .select("token", "node", "n", "place", "component", "rank"), "ranked")
+        # All who hold a shingle have met by now if its leaders so far are all of its holders.
+        named = ranks.where(F.col("holders") > decided).join(parts, "node", "left") \
+            .withColumn("component", F.coalesce("component", "node"))
+        ranked = saved(named.select("*", F.min("component").over(token).alias("low"), F.max("component").over(token).alias("high"))
+                       .where("low <> high").select("token", "node", "n", "place", "component", "rank"), "ranked")
         pairs = saved(_candidates(ranked, prefixes, decided, reach, percent), "pairs")
         if not pairs.isEmpty():
             links = saved(links.unionByName(_compared(docs, documents, pairs, size, percent)), "links")
