@@ -8,8 +8,10 @@ order, so a candidate pair has to pass several:
 
 1. rare shingles first: the only order that is joined on, since its prefixes
    hold few shingles that unrelated documents share;
-2. and 3. hashes ascending and descending: the two ends of a sorted set, which
-   are compared before the whole sets are.
+2. and 3. hashes ascending and descending: the two ends of a sorted set. They are
+   compared on sets whose hashes are cut to 24 bits. Cut sets never share less
+   than whole ones, so a pair whose cut sets fall short can't link, and whole
+   sets move only for the pairs that are left.
 
 Two prefixes also have to share as many shingles as the threshold leaves no room
 to make up for behind them.
@@ -35,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safra.llm.components import connected_components
-from safra.llm.storage import saved
+from safra.llm.storage import discard, saved
 from safra.llm.words import chunks, mix, shingles
 
 #: The rare-first order puts at most so many common shingles last; others count as rare.
@@ -44,6 +46,8 @@ COMMON_SHINGLES = 100_000
 COMMON_IN_BATCH = 8
 #: Bits that say which sets a comparison needs; beyond their number more sets are read than needed.
 WANTED_BITS = 1 << 24
+#: Bytes of a hash, from its highest, that the first comparison of two sets reads.
+HEAD_BYTES = 3
 
 
 def prefix_length(n: np.ndarray, percent: int) -> np.ndarray:
@@ -131,8 +135,14 @@ def _prefixes(size: int, percent: int, common: np.ndarray):
     return run
 
 
+def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary for each run of rows of `values` (bytes)."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer((bounds * values.shape[1]).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def _wanted_sets(size: int, bits: np.ndarray):
-    """(node, shingles, named) of the documents whose key has its bit set; named ones have a doc_id."""
+    """(node, heads, tails, named) of the documents whose key has its bit set; named ones have a doc_id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.column("key").to_numpy(zero_copy_only=False) & (WANTED_BITS - 1)
@@ -140,39 +150,54 @@ def _wanted_sets(size: int, bits: np.ndarray):
             named = batch.column("doc_id").is_valid().filter(pa.array(wanted))
             for chunk in chunks(batch.column("text").filter(pa.array(wanted))):
                 found, bounds = shingles(chunk, size)
+                hashes = found.astype("<u8").view(np.uint8).reshape(-1, 8)
                 yield pa.record_batch({
                     "node": _node(found, bounds),
-                    "shingles": pa.array([found[lo:hi].tobytes() for lo, hi in zip(bounds[:-1], bounds[1:])],
-                                         pa.binary()),
+                    "heads": _binaries(hashes[:, -HEAD_BYTES:], bounds),
+                    "tails": _binaries(hashes[:, :-HEAD_BYTES], bounds),
                     "named": named.slice(chunk.first, chunk.rows)})
     return run
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> int:
-    """Number of values that two ascending arrays without repeats share."""
+    """Number of values that two ascending arrays share; never too few if values repeat within one."""
     both = np.concatenate([a, b])
     both.sort(kind="stable")
     return int(np.count_nonzero(both[1:] == both[:-1]))
 
 
+def _hashes(heads: pa.BinaryScalar, tails: pa.BinaryScalar | None = None) -> np.ndarray:
+    """A set's hashes, cut to their heads if there are no tails."""
+    high = np.frombuffer(heads.as_buffer(), np.uint8).reshape(-1, HEAD_BYTES)
+    low = np.zeros((len(high), 8 - HEAD_BYTES), np.uint8) if tails is None \
+        else np.frombuffer(tails.as_buffer(), np.uint8).reshape(len(high), -1)
+    return np.hstack([low, high]).view("<u8").ravel()
+
+
 def _links(percent: int):
-    """The pairs whose sets pass both hash orders and then reach the threshold."""
-    def alike(left: bytes, right: bytes) -> bool:
-        a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    """The pairs whose sets, whole or cut, pass both hash orders and then reach the threshold."""
+    def alike(a: np.ndarray, b: np.ndarray) -> bool:
         p, q = (int(prefix_length(np.int64(len(x)), percent)) for x in (a, b))
         if not _shared(a[:p], b[:q]) or not _shared(a[-p:], b[-q:]):
             return False
-        shared = _shared(a, b)
-        return 100 * shared >= percent * (len(a) + len(b) - shared)
+        return _shared(a, b) * (100 + percent) >= percent * (len(a) + len(b))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = zip(batch.column("left").to_pylist(), batch.column("right").to_pylist())
-            keep = pa.array([alike(a, b) for a, b in sets], pa.bool_())
+            left, right = (zip(*(batch.column(c) for c in batch.schema.names if c.startswith(side)))
+                           for side in ("left", "right"))
+            keep = pa.array([alike(_hashes(*a), _hashes(*b)) for a, b in zip(left, right)], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
     return run
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, parts: tuple[str, ...], percent: int) -> DataFrame:
+    """The rows of `pairs` (a, b) whose sets pass, as far as `parts` of their hashes tell."""
+    left, right = (sets.select(F.col("node").alias(node), *(F.col(c).alias(f"{side}_{c}") for c in parts))
+                   for node, side in (("a", "left"), ("b", "right")))
+    return pairs.join(left, "a").join(right, "b").mapInArrow(_links(percent), "a long, b long").distinct()
+
+
 def _compared(docs: DataFrame, documents: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The rows of `pairs` (a, b) that link, by their whole sets, read from one document for each."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -181,12 +206,13 @@ def _compared(docs: DataFrame, documents: DataFrame, pairs: DataFrame, size: int
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toPandas()
     bits = np.zeros(WANTED_BITS >> 6, np.uint64)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    read = saved(docs.mapInArrow(_wanted_sets(size, bits), "node long, shingles binary, named boolean"), "sets")
+    read = saved(docs.mapInArrow(_wanted_sets(size, bits), "node long, heads binary, tails binary, named boolean"), "sets")
     # Equal texts without a doc_id share a key, so all of them have been read.
     sets = read.where("named").unionByName(read.where("not named").dropDuplicates(["node"])).drop("named")
-    return pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "left"}), "a") \
-        .join(sets.withColumnsRenamed({"node": "b", "shingles": "right"}), "b") \
-        .select("a", "b", "left", "right").mapInArrow(_links(percent), "a long, b long").distinct()
+    likely = saved(_alike(pairs, sets, ("heads",), percent), "likely")
+    found = saved(_alike(likely, sets, ("heads", "tails"), percent), "found")
+    discard(read)
+    return found
 
 
 def _candidates(ranked: DataFrame, prefixes: DataFrame, decided: int, reach: int, percent: int) -> DataFrame:
@@ -229,6 +255,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, more: tup
     token = Window.partitionBy("token")
     ranks = saved(shared.select("*", F.row_number().over(token.orderBy("place", "n", "node")).alias("rank"),
                                 F.count(F.lit(1)).over(token).alias("holders")), "ranks")
+    discard(shared)
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     decided, reach = 0, 3
@@ -240,11 +267,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, more: tup
         ranked = saved(named.select("*", F.min("component").over(token).alias("low"), F.max("component").over(token).alias("high"))
                        .where("low <> high").select("token", "node", "n", "place", "component", "rank"), "ranked")
         pairs = saved(_candidates(ranked, prefixes, decided, reach, percent), "pairs")
+        done = pairs.isEmpty() and ranked.where(F.col("rank") > reach).isEmpty()
+        discard(ranked)
+        if done:
+            break
         if not pairs.isEmpty():
             links = saved(links.unionByName(_compared(docs, documents, pairs, size, percent)), "links")
-        elif ranked.where(F.col("rank") > reach).isEmpty():
-            break
         decided, reach = reach, reach * 8
+    discard(prefixes, ranks)
 
     named = documents.join(parts, "node", "left") \
         .withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "node")))

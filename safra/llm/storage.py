@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from safra.workspace import run_folder
 
 #: Spark then deletes the shuffle files of a query as soon as it ends, not at the driver's next collection.
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: The new folder of each table that `saved` wrote in this process.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -19,4 +23,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         conf.set(CLEANUP, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that `saved` returned, once no later step reads them."""
+    for table in tables:
+        jvm, path = table.sparkSession._jvm, _FOLDERS.pop(table)
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
