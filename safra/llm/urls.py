@@ -3,8 +3,8 @@
 The list can be as long as the crawl. A blocked Bloom filter of its canonical
 URLs, one 64-bit word for each block, tells most other URLs apart without
 moving them; only possible hits are joined with the list, which removes the false
-ones. The filter's number of words is fixed: a longer list means more possible
-hits to join, never a wrong verdict.
+ones. The filter grows with the list up to a size that can still be broadcast; a
+list beyond that means more possible hits to join, never a wrong verdict.
 
 Results for odd rows: a null URL, or one without ``://``, has an empty host and
 path, fits no rule and no list entry, and is allowed; repeated rows stay.
@@ -18,7 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALLOW, BLOCK = "allow", "block"
-FILTER_WORDS = 1 << 18
+#: A word of the filter for so many listed URLs, which leaves about one false hit in 500.
+URLS_PER_WORD = 4
+#: Limit of the broadcast filter: 32 MB, enough for 8 million listed URLs.
+MOST_WORDS = 1 << 21
 BITS_PER_URL = 5
 
 
@@ -47,8 +50,8 @@ def matching_rule(rules: dict[str, str]) -> Column:
     return F.coalesce(*[F.when(_fits(rule), F.lit(rule)) for rule in longest_first], F.lit(None).cast("string"))
 
 
-def _word(url: Column) -> Column:
-    return F.pmod(F.xxhash64(url), F.lit(FILTER_WORDS))
+def _word(url: Column, words: int) -> Column:
+    return F.pmod(F.xxhash64(url), F.lit(words))
 
 
 def _bits(url: Column) -> Column:
@@ -71,10 +74,13 @@ def judged(pages: DataFrame, listed: DataFrame, rules: dict[str, str]) -> DataFr
         .withColumn("_url", F.when(F.col("rule").isNull() & (F.col("host") != ""), canonical(F.col("host"), F.col("path"))))
     blocked = with_host_and_path(listed.select("url")).where("host <> ''") \
         .select(canonical(F.col("host"), F.col("path")).alias("_listed")).distinct()
-    words = F.broadcast(blocked.groupBy(_word(F.col("_listed")).alias("_word"))
+    size = min(listed.count() // URLS_PER_WORD + 1, MOST_WORDS)
+    words = F.broadcast(blocked.groupBy(_word(F.col("_listed"), size).alias("_word"))
                         .agg(F.bit_or(_bits(F.col("_listed"))).alias("_held")))
-    probed = parts.join(words, _word(F.col("_url")) == F.col("_word"), "left")
-    possible = F.coalesce(F.col("_held").bitwiseAND(_bits(F.col("_url"))) == _bits(F.col("_url")), F.lit(False))
+    probed = parts.join(words, _word(F.col("_url"), size) == F.col("_word"), "left")
+    # A null has a hash too, so URLs that a rule decides are left out by name.
+    possible = F.col("_url").isNotNull() & F.coalesce(
+        F.col("_held").bitwiseAND(_bits(F.col("_url"))) == _bits(F.col("_url")), F.lit(False))
     rule_verdict = F.create_map(*[F.lit(x) for item in rules.items() for x in item])[F.col("rule")] \
         if rules else F.lit(None).cast("string")
     clear = probed.where(~possible).withColumn("verdict", F.coalesce(rule_verdict, F.lit(ALLOW)))
