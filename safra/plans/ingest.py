@@ -44,8 +44,7 @@ class Ingested:
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    # One Parquet row group may hold many files: deal them out anew before they are parsed.
-    return read_table(spark, folder, "extract_files").hint("rebalance")
+    return extracts.dealt_out(read_table(spark, folder, "extract_files"))
 
 
 def _audit(files_checked: DataFrame, clean: DataFrame, wide: DataFrame,
@@ -178,7 +177,8 @@ def unknown_state_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return modeling.wide_measures(_clean(spark, folder))
+    # The pivot and the naming rule read other columns each: without the stored records, every body is parsed twice.
+    return modeling.wide_measures(stored(_clean(spark, folder), "clean-records"))
 
 
 def wide_measures(spark: SparkSession, folder: str) -> DataFrame:

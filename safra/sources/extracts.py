@@ -13,12 +13,15 @@ that repeats a key counts with the key's first value.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safra import lookups
 from safra.functions.text import trim_unicode
 from safra.operators.ordered import dense_index
+from safra.workspace import run_folder
 
 ARRAY_OF_RECORDS = "array<map<string,string>>"
 
@@ -42,6 +45,31 @@ HEADER_ONLY = "header_only"
 UNRESOLVED = "unresolved"
 
 
+#: Bodies are megabytes of text: sizes are checked at every row, and a row group holds a few of them.
+_FEW_BODIES = {"compression": "zstd", "parquet.block.size": 1 << 20, "parquet.block.size.row.check.min": 1,
+               "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1,
+               "parquet.column.statistics.enabled": "false"}
+
+#: A received table is read so many times, each time for another part of its bodies.
+PASSES = 4
+
+
+def dealt_out(files: DataFrame) -> DataFrame:
+    """`files` in row groups of a few bodies each, under the shared root, so that many tasks can parse them.
+
+    A received table may hold a gigabyte of bodies in one row group. A reader unpacks
+    such a group whole and keeps a second copy of each body it returns. So an executor
+    reads one group at a time, and returns a part of its bodies in each pass.
+    """
+    spark = files.sparkSession
+    executors = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().size() - 1  # the driver is listed too
+    part = F.pmod(F.xxhash64("file_id", "file_name"), F.lit(PASSES))
+    passes = reduce(DataFrame.union, [files.where(part == i) for i in range(PASSES)])
+    path = run_folder(spark, "extract-files")
+    passes.coalesce(max(executors, 1)).write.options(**_FEW_BODIES).parquet(path)
+    return spark.read.schema(files.schema).parquet(path)
+
+
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """Name, modification time and no content of the folder's empty files, which Spark's readers leave out."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)

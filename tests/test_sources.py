@@ -3,8 +3,11 @@
 import json
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from safra import schemas
-from safra.plans.ingest import ingest, star_rows
+from safra.plans.ingest import _files, ingest, star_rows
 from safra.sources.extracts import check_files, read_extract_folder
 from safra.sources.star import define_star_tables
 from safra.workspace import run_folder
@@ -61,3 +64,19 @@ def test_define_star_tables(spark):
         assert df.count() == 0
         assert [f.name for f in df.schema] == [f.name for f in schemas.STAR[name]]
         assert [f.dataType for f in df.schema] == [f.dataType for f in schemas.STAR[name]]
+
+
+def test_bodies_of_one_row_group_are_dealt_out(spark):
+    folder = run_folder(spark, "test-bodies")
+    os.makedirs(f"{folder}/in")
+    # Made-up bodies of random digits, 2 MB each, which do not shrink below 800 kB; two rows are equal.
+    bodies = [os.urandom(1_000_000).hex() for _ in range(8)]
+    rows = [(i, f"{i}.json", b) for i, b in enumerate(bodies)] + [(None, None, None), (7, "7.json", bodies[7])]
+    table = pa.table(dict(zip(("file_id", "file_name", "body"), map(list, zip(*rows)))))
+    pq.write_table(table, f"{folder}/in/extract_files.parquet")
+    assert pq.ParquetFile(f"{folder}/in/extract_files.parquet").num_row_groups == 1
+    out = _files(spark, f"{folder}/in")
+    assert sorted(map(str, out.collect())) == sorted(map(str, spark.read.parquet(f"{folder}/in/extract_files.parquet").collect()))
+    groups = [m.row_group(g).total_byte_size for f in out.inputFiles()
+              for m in [pq.ParquetFile(f.removeprefix("file://")).metadata] for g in range(m.num_row_groups)]
+    assert max(groups) < 7_000_000
