@@ -54,6 +54,18 @@ _FEW_BODIES = {"compression": "zstd", "parquet.block.size": 1 << 20, "parquet.bl
 PASSES = 4
 
 
+def write_files(files: DataFrame, path: str) -> int:
+    """Append `files` to the Parquet table `path` in row groups of a few bodies each.
+
+    Each executor reads one row group and writes one Parquet file at a time. Returns
+    how many Parquet files were written at most, whatever the size of `files`.
+    """
+    executors = files.sparkSession.sparkContext._jsc.sc().getExecutorMemoryStatus().size() - 1  # the driver is listed too
+    writers = max(executors, 1)
+    files.coalesce(writers).write.mode("append").options(**_FEW_BODIES).parquet(path)
+    return writers
+
+
 def dealt_out(files: DataFrame) -> DataFrame:
     """`files` in row groups of a few bodies each, under the shared root, so that many tasks can parse them.
 
@@ -62,11 +74,9 @@ def dealt_out(files: DataFrame) -> DataFrame:
     reads one group at a time, and returns a part of its bodies in each pass.
     """
     spark = files.sparkSession
-    executors = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().size() - 1  # the driver is listed too
     part = F.pmod(F.xxhash64("file_id", "file_name"), F.lit(PASSES))
-    passes = reduce(DataFrame.union, [files.where(part == i) for i in range(PASSES)])
     path = run_folder(spark, "extract-files")
-    passes.coalesce(max(executors, 1)).write.options(**_FEW_BODIES).parquet(path)
+    write_files(reduce(DataFrame.union, [files.where(part == i) for i in range(PASSES)]), path)
     return spark.read.schema(files.schema).parquet(path)
 
 
