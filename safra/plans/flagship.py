@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from safra import lookups
 from safra.operators.analytics import top_municipalities
 from safra.plans.ingest import ingest
+from safra.sources.extracts import dealt_out
 from safra.sources.star import read_table
 from safra.workspace import run_folder
 
@@ -19,5 +20,5 @@ from safra.workspace import run_folder
 def top_producers_from_extracts(spark: SparkSession, folder: str,
                                 produto: str = lookups.DEFAULT_CROP, k: int = 10) -> DataFrame:
     """Ingest `folder`/extract_files into a fresh star and rank its top producers."""
-    result = ingest(read_table(spark, folder, "extract_files"), run_folder(spark, "flagship"))
+    result = ingest(dealt_out(read_table(spark, folder, "extract_files")), run_folder(spark, "flagship"))
     return top_municipalities(result.star, produto, k)
