@@ -42,8 +42,10 @@ from safra.llm.words import chunks, mix, shingles
 
 #: The rare-first order puts at most so many common shingles last; others count as rare.
 COMMON_SHINGLES = 100_000
-#: A shingle is common when so many different documents of an Arrow batch hold it.
-COMMON_IN_BATCH = 8
+#: A shingle is common when so many different documents hold it among those that a task counts together,
+#: which have about COUNTED_TOGETHER shingles.
+COMMON_TOGETHER = 8
+COUNTED_TOGETHER = 4_000_000
 #: Bits that say which sets a comparison needs; beyond their number more sets are read than needed.
 WANTED_BITS = 1 << 24
 #: Bytes of a hash, from its highest, that the first comparison of two sets reads.
@@ -72,13 +74,24 @@ def _first_seen(nodes: np.ndarray, sizes: np.ndarray, seen: set[int]) -> np.ndar
     return np.array(rows, np.int64)
 
 
+def _often_held(tokens: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows (token, n) of the shingles that stand in `tokens` at least COMMON_TOGETHER times."""
+    held = np.concatenate([np.zeros(0, np.uint64), *tokens])
+    held.sort()
+    before = held[:max(len(held) - COMMON_TOGETHER + 1, 0)]
+    common, counts = np.unique(before[held[COMMON_TOGETHER - 1:] == before], return_counts=True)
+    none = pa.nulls(len(common), pa.int64())
+    return pa.record_batch({"doc_id": none, "key": none, "text_hash": none, "n": counts + COMMON_TOGETHER - 1,
+                            "node": none, "token": common.view(np.int64)})
+
+
 def _set_sizes(size: int):
-    """Rows (doc_id, key, n, node), and rows (token, n) of shingles that many documents of a batch hold."""
+    """Rows (doc_id, key, n, node), and rows (token, n) of shingles that many documents hold."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        tokens: list[np.ndarray] = []
         for batch in batches:
             ids, keys, hashes = (batch.column(c) for c in ("doc_id", "key", "text_hash"))
-            seen: set[int] = set()
-            tokens = []
             for chunk in chunks(batch.column("text")):
                 found, bounds = shingles(chunk, size)
                 nodes, sizes = _node(found, bounds), np.diff(bounds)
@@ -89,16 +102,10 @@ def _set_sizes(size: int):
                                        "key": keys.slice(chunk.first, chunk.rows),
                                        "text_hash": hashes.slice(chunk.first, chunk.rows), "n": sizes, "node": nodes,
                                        "token": pa.nulls(chunk.rows, pa.int64())})
-            held = np.sort(np.concatenate(tokens)) if tokens else np.zeros(0, np.uint64)
-            often = held[COMMON_IN_BATCH - 1:][held[COMMON_IN_BATCH - 1:]
-                                               == held[:max(len(held) - COMMON_IN_BATCH + 1, 0)]]
-            common, counts = np.unique(often, return_counts=True)
-            yield pa.record_batch({"doc_id": pa.nulls(len(common), pa.int64()),
-                                   "key": pa.nulls(len(common), pa.int64()),
-                                   "text_hash": pa.nulls(len(common), pa.int64()),
-                                   "n": counts + COMMON_IN_BATCH - 1,
-                                   "node": pa.nulls(len(common), pa.int64()),
-                                   "token": common.view(np.int64)})
+                if sum(map(len, tokens)) >= COUNTED_TOGETHER:
+                    yield _often_held(tokens)
+                    seen, tokens = set(), []
+        yield _often_held(tokens)
     return run
 
 
